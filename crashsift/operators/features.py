@@ -129,32 +129,40 @@ class TfidfModel:
     def width(self) -> int:
         return len(self.terms)
 
-    def raw_weights(self, terms_col="terms") -> Column:
-        """tf * idf per vocabulary term, before normalisation."""
+    def vocabulary_positions(self, terms_col="terms") -> Column:
+        """1-based vocabulary position of each term of a row that is in the vocabulary."""
         t = F.col(terms_col) if isinstance(terms_col, str) else terms_col
-        if not self.terms:
-            return F.array().cast("array<double>")
-        vocab = list(self.terms)
-        in_vocab = F.filter(t, lambda x: x.isin(vocab))
-        vocab_arr = F.array(*[F.lit(v) for v in vocab])
-        idf_arr = F.array(*[F.lit(float(w)) for w in self.idf])
-        return F.transform(
-            vocab_arr,
-            lambda term, i: F.size(F.filter(in_vocab, lambda x: x == term)).cast("double")
-            * F.get(idf_arr, i),
-        )
+        vocab = F.array(*[F.lit(v) for v in self.terms])
+        return F.filter(F.transform(t, lambda x: F.array_position(vocab, x)), lambda i: i > 0)
 
     def transform(self, df: DataFrame, terms_col: str = "terms", out: str = "features") -> DataFrame:
-        """Add the L2-normalised TF-IDF vector; a row with no vocabulary term is all zeros."""
-        raw = df.withColumn("_raw", self.raw_weights(terms_col))
+        """Add the L2-normalised TF-IDF vector; a row with no vocabulary term is all zeros.
+
+        Per-row values reach the lambdas only as arguments (``array_repeat``),
+        never as outer references, so the optimizer cannot inline them into a
+        lambda body and re-evaluate them once per vector element.
+        """
+        width = len(self.terms)
+        if not width:
+            return df.withColumn(out, F.array().cast("array<double>"))
+        idf_arr = F.array(*[F.lit(float(w)) for w in self.idf])
+        slots = F.sequence(F.lit(1), F.lit(width))
+        positions = self.vocabulary_positions(terms_col)
+        per_slot = F.arrays_zip(
+            idf_arr.alias("w"), slots.alias("i"), F.array_repeat(positions, width).alias("ps")
+        )
+        raw = F.transform(
+            per_slot,
+            lambda s: F.size(F.filter(s["ps"], lambda p: p == s["i"])).cast("double") * s["w"],
+        )
+        with_raw = df.withColumn("_raw", raw)
         norm = F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + x * x))
-        return raw.withColumn("_norm", norm).withColumn(
-            out,
-            F.transform(
-                "_raw",
-                lambda x: F.when(F.col("_norm") > 0, x / F.col("_norm")).otherwise(F.lit(0.0)),
-            ),
-        ).drop("_raw", "_norm")
+        scaled = F.zip_with(
+            F.col("_raw"),
+            F.array_repeat(norm, width),
+            lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)),
+        )
+        return with_raw.withColumn(out, scaled).drop("_raw")
 
 
 def with_terms(templates: DataFrame, text: str = "clean_message") -> DataFrame:

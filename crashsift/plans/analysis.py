@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ from crashsift.session import checkpoint_root
 ANALYSIS_COLUMNS = ["log_id", "ts", "level", "message", "source", "host", "clean_message"]
 
 
+def persisted_batch(stored_logs: DataFrame, limit: int | None = None) -> DataFrame:
+    """The analysis batch with templates, kept in memory (spilling to disk) for reuse.
+
+    Templates cost regular-expression work per row and every later step reads
+    them; a lost cached block is recomputed from the store scan.
+    """
+    batch = batch_ops.analysis_batch(stored_logs, limit).select(*ANALYSIS_COLUMNS)
+    return batch.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Vectors:
     """Weighted templates with TF-IDF ``features``, and the fitted vocabulary."""
@@ -91,6 +102,11 @@ class AnalysisResult:
     summary: DataFrame  # one-row root-cause summary
     vocabulary: DataFrame
     offset: float | None
+    batch: DataFrame  # the persisted analysis batch
+
+    def release(self) -> None:
+        """Drop the cached analysis batch once the results have been written or read."""
+        self.batch.unpersist()
 
 
 def analyze_logs(
@@ -106,7 +122,7 @@ def analyze_logs(
     approximate_offset: bool = False,
 ) -> AnalysisResult:
     """Analyse the newest ``limit`` stored logs (all of them for ``None``)."""
-    batch = batch_ops.analysis_batch(stored_logs, limit).select(*ANALYSIS_COLUMNS)
+    batch = persisted_batch(stored_logs, limit)
     vectors = vectorize(batch, max_features)
     detection = detect(batch, vectors, contamination, approximate_offset=approximate_offset)
     per_template = detection.templates.select(
@@ -122,4 +138,5 @@ def analyze_logs(
         summary=report.root_cause_summary(clustered),
         vocabulary=vectors.vocabulary,
         offset=detection.offset,
+        batch=batch,
     )

@@ -347,7 +347,7 @@ def row_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, folder: str):
-    batch = _batch(spark, folder)
+    batch = analysis.persisted_batch(_read(spark, folder, "stored_logs"), None)
     return batch, analysis.vectorize(batch)
 
 

@@ -54,7 +54,9 @@ def _events(spark, rows):
 
 
 def test_window_cases(spark):
-    t = lambda hms: dt.datetime(2024, 1, 1, *hms)
+    def t(hms):
+        return dt.datetime(2024, 1, 1, *hms)
+
     rows = [
         (1, "h", "System", t((9, 0, 0)), 41, 4, "older shutdown", None),
         (2, "h", "System", t((11, 29, 59)), 2000, 4, "one second early", None),
