@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashsift.functions.text import normalize_message
 from crashsift.operators.ordering import with_global_index
+from crashsift.session import spread
 
 # Logs per analysis in the original polling job; pass limit=None for the whole store.
 BATCH_SIZE = 1000
@@ -61,7 +62,7 @@ def with_templates(batch: DataFrame, message: str = "message") -> DataFrame:
 def analysis_batch(stored_logs: DataFrame, limit: int | None = None) -> DataFrame:
     """Stored logs as analysis rows with templates: the newest ``limit`` or, for ``None``, all."""
     source = stored_logs if limit is None else latest_logs(stored_logs, limit).drop("rank")
-    return with_templates(log_defaults(source))
+    return with_templates(log_defaults(spread(source)))
 
 
 def template_weights(batch: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.operators.ordering import with_global_index
-from crashsift.session import checkpoint_root
+from crashsift.session import checkpoint_root, keep
 
 # DBSCAN settings: neighbourhood radius and the points (self included) that make a core point.
 EPS = 0.8
@@ -109,7 +109,9 @@ def projection_directions(width: int, n: int = N_PROJECTIONS, seed: int = PROJEC
 def _dot(vec: Column, direction: np.ndarray) -> Column:
     coeffs = F.array(*[F.lit(float(c)) for c in direction])
     return F.aggregate(
-        F.zip_with(vec, coeffs, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
+        F.zip_with(vec, coeffs, lambda a, b: F.coalesce(a * b, F.lit(0.0))),
+        F.lit(0.0),
+        lambda acc, v: acc + v,
     )
 
 
@@ -120,24 +122,28 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float = EPS,
-                  width: int | None = None, extra: list[str] | None = None) -> DataFrame:
+                  width: int | None = None, extra: list[str] | None = None,
+                  group: list[str] | None = None) -> DataFrame:
     """Pairs (src, dst) of distinct keys with ``src < dst`` whose vectors lie within ``eps``.
 
-    Output columns: src, dst, distance, plus ``<col>_src`` / ``<col>_dst`` for ``extra``.
+    With ``group`` columns, only points of the same group are paired.
+    Output columns: group, src, dst, distance, plus ``<col>_src`` / ``<col>_dst`` for ``extra``.
     """
     extra = extra or []
+    group = list(group or [])
     if width is None:
-        first = points.select(F.size(vec)).first()
-        width = int(first[0]) if first else 0
+        first = points.agg(F.max(F.size(vec))).first()
+        width = int(first[0]) if first and first[0] is not None else 0
     dirs = projection_directions(max(width, 1))
     cell_cols = [
         F.floor(_dot(F.col(vec), d) / F.lit(float(eps))).cast("bigint") if width else F.lit(0).cast("bigint")
         for d in dirs
     ]
-    cells = points.select(key, vec, *extra, F.array(*cell_cols).alias("cell"))
+    cells = points.select(*group, key, vec, *extra, F.array(*cell_cols).alias("cell"))
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=len(dirs))]
     offset_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
     probes = cells.select(
+        *group,
         F.col(key).alias("dst"),
         F.col(vec).alias("_vdst"),
         *[F.col(c).alias(f"{c}_dst") for c in extra],
@@ -146,16 +152,16 @@ def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float =
         ).alias("cell"),
     )
     owners = cells.select(
-        F.col(key).alias("src"), F.col(vec).alias("_vsrc"),
+        *group, F.col(key).alias("src"), F.col(vec).alias("_vsrc"),
         *[F.col(c).alias(f"{c}_src") for c in extra], "cell",
     )
-    pairs = owners.join(probes, "cell").where(F.col("src") < F.col("dst"))
+    pairs = owners.join(probes, [*group, "cell"]).where(F.col("src") < F.col("dst"))
     d2 = squared_distance(F.col("_vsrc"), F.col("_vdst"))
     return (
         pairs.withColumn("_d2", d2)
         .where(F.col("_d2") <= F.lit(float(eps) * float(eps)))
         .select(
-            "src", "dst", F.sqrt("_d2").alias("distance"),
+            *group, "src", "dst", F.sqrt("_d2").alias("distance"),
             *[f"{c}_src" for c in extra], *[f"{c}_dst" for c in extra],
         )
     )
@@ -229,23 +235,29 @@ def dbscan_templates(
     eps: float = EPS,
     min_samples: int = MIN_SAMPLES,
     vec: str = "scaled",
+    group: list[str] | None = None,
 ) -> DataFrame:
     """Cluster labels for weighted templates (clean_message, weight, first_log_id, first_ts, vec).
 
-    Returns clean_message, cluster_id (-1 for noise) and ``core``.
+    With ``group`` columns (for example the host) each group is clustered on
+    its own, in the same pass, and numbered from 0. Returns group,
+    clean_message, cluster_id (-1 for noise) and ``core``.
     """
+    group = list(group or [])
     checkpoint_root(templates.sparkSession)
     # Templates with equal vectors are points at distance 0 of each other: merge
     # them first, so a crowd of identical vectors costs one point, not all pairs.
     first_key = F.struct((-F.unix_micros("first_ts")).alias("t"), F.col("first_log_id").alias("id"))
-    merged = templates.groupBy(vec).agg(
+    merged = templates.groupBy(*group, vec).agg(
         F.sum("weight").alias("weight"),
         F.min_by(F.struct("first_log_id", "first_ts"), first_key).alias("_first"),
-    ).select(vec, "weight", "_first.first_log_id", "_first.first_ts")
+    ).select(*group, vec, "weight", "_first.first_log_id", "_first.first_ts")
     indexed = with_global_index(
-        merged, [F.col("first_ts").desc(), F.col("first_log_id").asc()], "node"
+        merged,
+        [*[F.col(g).asc() for g in group], F.col("first_ts").desc(), F.col("first_log_id").asc()],
+        "node",
     )
-    pairs = eps_neighbors(indexed, "node", vec, eps, extra=["weight"]).checkpoint(eager=True)
+    pairs = keep(eps_neighbors(indexed, "node", vec, eps, extra=["weight"], group=group))
     neighbour_weight = (
         pairs.select(F.col("src").alias("node"), F.col("weight_dst").alias("w"))
         .unionByName(pairs.select(F.col("dst").alias("node"), F.col("weight_src").alias("w")))
@@ -264,14 +276,21 @@ def dbscan_templates(
     components = connected_components(core_edges)
     core_labels = (
         nodes.where("core")
-        .select("node")
+        .select(*group, "node")
         .join(components, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
+        .select(*group, "node", F.coalesce("component", "node").alias("component"))
     )
+    # node ids follow (group, row order), so a component's smallest node is its
+    # first core row and groups occupy contiguous ranges of cluster numbers
     numbered = with_global_index(
-        core_labels.select("component").distinct(), [F.col("component").asc()], "cluster_id"
+        core_labels.select(*group, "component").distinct(), [F.col("component").asc()], "cluster_id"
     )
-    core_clusters = core_labels.join(numbered, "component").select("node", "cluster_id")
+    if group:
+        first_in_group = numbered.groupBy(*group).agg(F.min("cluster_id").alias("_base"))
+        numbered = numbered.join(first_in_group, group).withColumn(
+            "cluster_id", F.col("cluster_id") - F.col("_base")
+        ).drop("_base")
+    core_clusters = core_labels.join(numbered.drop(*group), "component").select("node", "cluster_id")
     # border templates: not core, but within eps of a core template
     border = (
         pairs.select(F.col("src").alias("node"), F.col("dst").alias("other"))
@@ -284,6 +303,7 @@ def dbscan_templates(
         nodes.join(core_clusters, "node", "left")
         .join(border, "node", "left")
         .select(
+            *group,
             vec,
             F.when(F.col("core"), F.col("cluster_id"))
             .otherwise(F.coalesce(F.col("_border_cluster"), F.lit(-1)))
@@ -292,4 +312,45 @@ def dbscan_templates(
             "core",
         )
     )
-    return templates.select("clean_message", vec).join(labels, vec).drop(vec)
+    return templates.select(*group, "clean_message", vec).join(labels, [*group, vec]).drop(vec)
+
+
+def standardize_by_group(templates: DataFrame, group: list[str], features: str = "features",
+                         weight: str = "weight", out: str = "scaled") -> DataFrame:
+    """``standardize`` computed separately within each group, in one pass.
+
+    Per-group statistics (one row per group and feature position) are joined
+    back as arrays, so nothing is collected however many groups there are.
+    """
+    entries = templates.select(
+        *group, F.col(weight).cast("double").alias("_w"), F.posexplode(features).alias("j", "x")
+    )
+    first = entries.groupBy(*group, "j").agg(
+        (F.sum(F.col("_w") * F.col("x")) / F.sum("_w")).alias("mean"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+    )
+    second = entries.join(first, [*group, "j"]).groupBy(*group, "j", "mean", "lo", "hi").agg(
+        F.sqrt(F.sum(F.col("_w") * (F.col("x") - F.col("mean")) ** 2) / F.sum("_w")).alias("sd")
+    )
+    per_group = second.groupBy(*group).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    "j",
+                    F.col("mean").alias("m"),
+                    F.when((F.col("lo") == F.col("hi")) | (F.col("sd") == 0), F.lit(1.0))
+                    .otherwise(F.col("sd"))
+                    .alias("s"),
+                    (F.col("lo") == F.col("hi")).alias("c"),
+                )
+            )
+        ).alias("_stats")
+    )
+    joined = templates.join(per_group, group, "left")
+    zipped = F.arrays_zip(F.col(features).alias("x"), F.col("_stats").alias("st"))
+    scaled = F.transform(
+        zipped,
+        lambda z: F.when(z["st"]["c"], F.lit(0.0)).otherwise((z["x"] - z["st"]["m"]) / z["st"]["s"]),
+    )
+    return joined.withColumn(out, F.coalesce(scaled, F.array().cast("array<double>"))).drop("_stats")

@@ -187,3 +187,72 @@ def fit_tfidf(
         n_rows=int(n_rows),
     )
     return model, vocab
+
+
+def tfidf_by_group(
+    weighted_terms: DataFrame, group: list[str], max_features: int = MAX_FEATURES
+) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF fitted separately for each group (for example each host), in one pass.
+
+    ``weighted_terms`` holds group columns, clean_message, weight and terms.
+    Each group gets its own vocabulary of its ``max_features`` most frequent
+    terms, its own IDF over its own rows, and vectors as wide as its
+    vocabulary. Nothing is collected: vocabularies are joined, not broadcast
+    as literals, since their number grows with the groups.
+
+    Returns (templates with ``features``, vocabulary: group, term, idx, total, df, idf).
+    """
+    t = F.col("terms")
+    occurrences = F.transform(
+        t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
+    )
+    documents = F.transform(
+        F.array_distinct(t),
+        lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")),
+    )
+    totals = (
+        weighted_terms.select(*group, F.col("weight").alias("_w"),
+                              F.explode(F.concat(occurrences, documents)).alias("e"))
+        .groupBy(*group, F.col("e.term").alias("term"))
+        .agg(F.sum(F.col("e.occ") * F.col("_w")).alias("total"),
+             F.sum(F.col("e.doc") * F.col("_w")).alias("df"))
+    )
+    by_total = Window.partitionBy(*group).orderBy(F.col("total").desc(), F.col("term").asc())
+    kept = totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= max_features)
+    rows_per_group = weighted_terms.groupBy(*group).agg(F.sum("weight").alias("_n"))
+    vocab = (
+        kept.withColumn("idx", (F.row_number().over(Window.partitionBy(*group).orderBy("term")) - 1).cast("int"))
+        .join(rows_per_group, group)
+        .withColumn("idf", idf(F.col("_n").cast("double"), F.col("df")))
+        .select(*group, "term", "idx", F.col("total").cast("bigint"), F.col("df").cast("bigint"), "idf")
+    )
+    widths = vocab.groupBy(*group).agg(F.count(F.lit(1)).cast("int").alias("_width"))
+    entries = (
+        weighted_terms.select(*group, "clean_message", F.explode("terms").alias("term"))
+        .join(vocab.select(*group, "term", "idx", "idf"), [*group, "term"])
+        .groupBy(*group, "clean_message", "idx", "idf")
+        .agg(F.count(F.lit(1)).alias("tf"))
+        .groupBy(*group, "clean_message")
+        .agg(F.collect_list(F.struct("idx", (F.col("tf") * F.col("idf")).alias("v"))).alias("_sparse"))
+    )
+    base = weighted_terms.drop("tokens", "terms").join(widths, group, "left").join(
+        entries, [*group, "clean_message"], "left"
+    )
+    width = F.coalesce(F.col("_width"), F.lit(0))
+    sparse = F.coalesce(F.col("_sparse"), F.array().cast("array<struct<idx:int,v:double>>"))
+    norm = F.sqrt(F.aggregate(sparse, F.lit(0.0), lambda acc, s: acc + s["v"] * s["v"]))
+    lookup = F.map_from_entries(sparse)
+    slots = F.arrays_zip(
+        F.sequence(F.lit(0), width - 1).alias("i"),
+        F.array_repeat(lookup, width).alias("m"),
+        F.array_repeat(norm, width).alias("n"),
+    )
+    dense = F.when(width == 0, F.array().cast("array<double>")).otherwise(
+        F.transform(
+            slots,
+            lambda z: F.when(
+                z["n"] > 0, F.coalesce(F.try_element_at(z["m"], z["i"]), F.lit(0.0)) / z["n"]
+            ).otherwise(F.lit(0.0)),
+        )
+    )
+    return base.withColumn("features", dense).drop("_width", "_sparse"), vocab

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashsift.operators import batch as batch_ops
 from crashsift.operators import cluster, features, forest, report
-from crashsift.session import checkpoint_root
+from crashsift.session import checkpoint_root, keep
 
 ANALYSIS_COLUMNS = ["log_id", "ts", "level", "message", "source", "host", "clean_message"]
 
@@ -42,9 +42,9 @@ class Vectors:
 def vectorize(batch: DataFrame, max_features: int = features.MAX_FEATURES) -> Vectors:
     """Fit TF-IDF over the batch's weighted templates and vectorize each template once."""
     checkpoint_root(batch.sparkSession)
-    weighted = features.with_terms(batch_ops.template_weights(batch)).checkpoint(eager=True)
+    weighted = keep(features.with_terms(batch_ops.template_weights(batch)))
     model, vocab = features.fit_tfidf(weighted, max_features)
-    templates = model.transform(weighted).drop("tokens", "terms").checkpoint(eager=True)
+    templates = keep(model.transform(weighted).drop("tokens", "terms"))
     return Vectors(templates, model, vocab)
 
 
@@ -70,7 +70,7 @@ def detect(
         empty = vectors.templates.withColumn("raw_score", F.lit(None).cast("double"))
         return Detection(forest.flag_anomalies(empty, None), None, 0)
     fitted = forest.fit_forest(batch, vectors.templates, n_rows, n_trees, sample_size, seed)
-    scored = forest.iforest_score(vectors.templates, fitted).checkpoint(eager=True)
+    scored = keep(forest.iforest_score(vectors.templates, fitted))
     if approximate_offset:
         rows = batch.select("clean_message").join(scored.select("clean_message", "raw_score"), "clean_message")
         offset = forest.approx_score_offset(rows, contamination)
@@ -88,7 +88,7 @@ def cluster_anomalies(
 
     Scaling statistics come from the anomaly rows only, repeats counted.
     """
-    templates = cluster.anomaly_templates(anomalies).checkpoint(eager=True)
+    templates = keep(cluster.anomaly_templates(anomalies))
     scaled = cluster.standardize(templates)
     labels = cluster.dbscan_templates(scaled, eps, min_samples)
     return batch_ops.attach_results(anomalies.drop("features"), labels.select("clean_message", "cluster_id"))
@@ -130,7 +130,7 @@ def analyze_logs(
     )
     scored = batch_ops.attach_results(batch, per_template)
     anomalies = scored.where(F.col("anomaly") == 1)
-    clustered = cluster_anomalies(anomalies, eps, min_samples).checkpoint(eager=True)
+    clustered = keep(cluster_anomalies(anomalies, eps, min_samples))
     return AnalysisResult(
         scored=scored.drop("features"),
         clustered=clustered,

@@ -447,3 +447,10 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
         stored = stored.unionByName(store.log_store_scan(spark, target).drop("log_date"))
     result = analysis.analyze_logs(stored, as_of, "boot-analysis", limit=None)
     return result.summary
+
+
+def per_host_root_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Root cause of every host, each host's logs analysed on their own."""
+    from crashsift.plans.hosts import host_root_cause
+
+    return host_root_cause(_read(spark, folder, "stored_logs"))

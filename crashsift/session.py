@@ -76,3 +76,27 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root, for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread rows over all cores before CPU-heavy per-row work, if the input has too few splits.
+
+    A small table stored as one file scans as one partition, which would run
+    regular-expression or JSON work on a single core. Large inputs already
+    have more splits than cores and are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def keep(df):
+    """Cache a result that later steps read several times (memory, spilling to disk).
+
+    Lost blocks are recomputed from a short lineage; iterative steps, whose
+    lineage grows, cut it with ``checkpoint()`` instead.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

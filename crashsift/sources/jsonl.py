@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from crashsift import schemas
 from crashsift.functions.text import has_visible_text
+from crashsift.session import spread
 
 # Strict JSON: no single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -79,12 +80,9 @@ def jsonl_scan(staged_lines: DataFrame) -> DataFrame:
     empty or all-blank lines are skipped. Malformed lines stay as rows with
     ``malformed`` true and the whole line as message.
     """
-    distinct_lines = (
-        staged_lines.select("file_path", "line_no", "line")
-        .where(has_visible_text(F.col("line")))
-        .dropDuplicates(["file_path", "line_no"])
-    )
-    return decode_lines(distinct_lines, "line", ["file_path", "line_no"])
+    lines = spread(staged_lines.select("file_path", "line_no", "line"))
+    decoded = decode_lines(lines.where(has_visible_text(F.col("line"))), "line", ["file_path", "line_no"])
+    return decoded.dropDuplicates(["file_path", "line_no"])
 
 
 def log_record_json(records: DataFrame) -> DataFrame:

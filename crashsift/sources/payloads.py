@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashsift.session import spread
 from crashsift.sources.jsonl import JSON_OPTIONS, is_json_array, is_json_object, record_fields
 
 
@@ -30,7 +31,7 @@ def json_payload_decode(payloads: DataFrame) -> DataFrame:
         .when(is_json_object(body), F.array(item(body, False)))
         .otherwise(F.array(item(body, True)))
     )
-    exploded = payloads.where(body.isNotNull()).select(
+    exploded = spread(payloads).where(body.isNotNull()).select(
         "payload_id", F.posexplode(items).alias("element_no", "item")
     )
     text = F.col("item.text")
