@@ -215,10 +215,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
     current = _ordered(edges).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _ordered(_small_star(_large_star(current))).distinct().checkpoint(eager=True)
-        changed = (
-            nxt.exceptAll(current).limit(1).count() > 0
-            or current.exceptAll(nxt).limit(1).count() > 0
-        )
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count() > 0
         current = nxt
         if not changed:
             break

@@ -130,7 +130,8 @@ def analyze_logs(
     )
     scored = batch_ops.attach_results(batch, per_template)
     anomalies = scored.where(F.col("anomaly") == 1)
-    clustered = keep(cluster_anomalies(anomalies, eps, min_samples))
+    # clustering iterates; cut its lineage so report plans stay small
+    clustered = cluster_anomalies(anomalies, eps, min_samples).checkpoint(eager=True)
     return AnalysisResult(
         scored=scored.drop("features"),
         clustered=clustered,
