@@ -38,6 +38,8 @@ MIN_SAMPLES = 2
 # Projections used to cut the vector space into cells for the neighbour join.
 N_PROJECTIONS = 3
 PROJECTION_SEED = 7
+# Width of the projection directions; the usual feature-vector width.
+DEFAULT_PROJECTION_WIDTH = 100
 # Safety bound on connected-component rounds; each round at least halves the work left.
 MAX_COMPONENT_ROUNDS = 64
 
@@ -131,14 +133,12 @@ def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float =
     """
     extra = extra or []
     group = list(group or [])
-    if width is None:
-        first = points.agg(F.max(F.size(vec))).first()
-        width = int(first[0]) if first and first[0] is not None else 0
-    dirs = projection_directions(max(width, 1))
-    cell_cols = [
-        F.floor(_dot(F.col(vec), d) / F.lit(float(eps))).cast("bigint") if width else F.lit(0).cast("bigint")
-        for d in dirs
-    ]
+    # Any direction of norm <= 1 keeps the no-lost-pair guarantee: vectors
+    # shorter than it are padded with zeros, longer ones are projected on
+    # their first ``width`` coordinates. So the width needs no pass over the data.
+    width = width or DEFAULT_PROJECTION_WIDTH
+    dirs = projection_directions(width)
+    cell_cols = [F.floor(_dot(F.col(vec), d) / F.lit(float(eps))).cast("bigint") for d in dirs]
     cells = points.select(*group, key, vec, *extra, F.array(*cell_cols).alias("cell"))
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=len(dirs))]
     offset_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
