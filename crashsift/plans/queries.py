@@ -13,16 +13,19 @@ the tables cover.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashsift.functions import events as ev
 from crashsift.functions import text as tx
+from crashsift.functions.timestamps import timestamp_or_default
 from crashsift.operators import batch as batch_ops
-from crashsift.operators import collect, enrich, features, forest, report
+from crashsift.operators import collect, enrich, features, forest
 from crashsift.plans import analysis, ingest
-from crashsift.session import fresh_folder, use_utc
+from crashsift.plans.hosts import host_root_cause
+from crashsift.session import fresh_folder, use_utc, utc_instant
 from crashsift.sources import jsonl, payloads, store, tables
+from crashsift.sources.staging import read_staged_files
 
 RUN_TIME = "2026-02-16T00:00:00"
 # Period read by the date-bounded store scan.
@@ -105,13 +108,15 @@ def crash_log_collection(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Da
 def staging_round_trip(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
     """Write the collected records as JSON lines and read the lines back."""
     records = collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of)
-    target = fresh_folder(spark, "staging")
-    if not jsonl.jsonl_write(records, target):
+    staging = fresh_folder(spark, "staging")
+    jsonl.jsonl_write(records, staging)
+    latest = jsonl.latest_collection(spark, staging)
+    if latest is None:
         return spark.createDataFrame(
             [], "line string, ts_text string, level string, source string, event_id bigint, "
             "message string, host string"
         )
-    return jsonl.read_jsonl_lines(spark, target).drop("malformed")
+    return jsonl.read_jsonl_lines(spark, latest).drop("malformed")
 
 
 def pre_shutdown_template_counts(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
@@ -122,8 +127,6 @@ def pre_shutdown_template_counts(spark: SparkSession, folder: str, as_of=RUN_TIM
         .groupBy("host", "clean_message")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("host").orderBy(F.col("n").desc(), F.col("clean_message").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -152,9 +155,6 @@ def staged_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_times(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
     """Parsed event time of each well-formed staged line, with a failure flag."""
-    from crashsift.functions.timestamps import timestamp_or_default
-    from crashsift.session import utc_instant
-
     rows = _staged(spark, folder).where(~F.col("malformed"))
     ts, failed = timestamp_or_default(F.col("ts_text"), utc_instant(as_of))
     return rows.select("file_path", "line_no", ts.alias("ts"), failed.alias("date_failed"))
@@ -213,7 +213,7 @@ def unified_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """File-staged and pushed records as one set of parsed rows."""
     files = _staged(spark, folder)
     pushed = payloads.json_payload_decode(_read(spark, folder, "payloads"))
-    return enrich.input_union(files, pushed).withColumnRenamed("ts_text", "ts_text")
+    return enrich.input_union(files, pushed)
 
 
 def staged_log_ingest(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
@@ -435,13 +435,12 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
     from those files into a new daily store, and analysed together with the
     logs already stored. Data dependencies order the steps; no fixed wait.
     """
-    from crashsift.sources.staging import read_staged_files
-
     records = collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of)
     staging = fresh_folder(spark, "staging")
     stored = _read(spark, folder, "stored_logs")
-    if jsonl.jsonl_write(records, staging):
-        new_logs = ingest.ingest_staged_logs(read_staged_files(spark, staging), as_of)
+    collection = jsonl.jsonl_write(records, staging)
+    if collection is not None:
+        new_logs = ingest.ingest_staged_logs(read_staged_files(spark, collection), as_of)
         target = fresh_folder(spark, "log-store")
         ingest.store_logs(new_logs, target)
         stored = stored.unionByName(store.log_store_scan(spark, target).drop("log_date"))
@@ -451,6 +450,16 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
 
 def per_host_root_cause(spark: SparkSession, folder: str) -> DataFrame:
     """Root cause of every host, each host's logs analysed on their own."""
-    from crashsift.plans.hosts import host_root_cause
-
     return host_root_cause(_read(spark, folder, "stored_logs"))
+
+
+def daily_log_rollup(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
+    """Per day, host and severity: ingested logs and how many are suspicious, critical or unparsed.
+
+    Staged files and pushed payloads are ingested together, as the log store
+    would hold them.
+    """
+    staged = ingest.ingest_staged_logs(_read(spark, folder, "staged_lines"), as_of)
+    pushed = ingest.ingest_payloads(_read(spark, folder, "payloads"), as_of)
+    columns = ["log_date", "host", "severity", "tags"]
+    return enrich.daily_rollup(staged.select(*columns).unionByName(pushed.select(*columns)))

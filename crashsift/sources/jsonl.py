@@ -9,6 +9,9 @@ object form and vice versa). Malformed lines are kept and marked.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,22 +100,45 @@ def log_record_json(records: DataFrame) -> DataFrame:
     )
 
 
-def jsonl_write(records: DataFrame, folder: str) -> bool:
-    """Replace ``folder`` with the records as UTF-8 JSON lines, one object per record.
+# Records per staging file: one host's collection is capped at this many.
+RECORDS_PER_FILE = 5000
+
+
+def jsonl_write(records: DataFrame, folder: str) -> str | None:
+    """Write the records as a new collection of UTF-8 JSON lines under ``folder``.
 
-    Writes nothing, and leaves the folder as it was, when there are no records.
-    Returns whether anything was written.
+    Each call writes a new subfolder, ``collection-<time>-<id>``, one JSON
+    object per line and at most ``RECORDS_PER_FILE`` lines per file; the newest
+    collection replaces earlier ones for readers (``latest_collection``).
+    Earlier collections are left in place, never deleted, and a streaming
+    ingest watching ``folder`` sees every collection as new files. Nothing is
+    written when there are no records. Returns the new subfolder, or None.
     """
     shaped = log_record_json(records)
     if shaped.isEmpty():
-        return False
+        return None
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{folder.rstrip('/')}/collection-{stamp}-{uuid.uuid4().hex[:8]}"
     (
-        shaped.write.mode("overwrite")
+        shaped.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
-        .json(folder)
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .json(target)
     )
-    return True
+    return target
+
+
+def latest_collection(spark, folder: str) -> str | None:
+    """The newest collection subfolder written by ``jsonl_write``, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    collections = sorted(n for n in names if n.startswith("collection-"))
+    return f"{folder.rstrip('/')}/{collections[-1]}" if collections else None
 
 
 def read_jsonl_lines(spark, folder: str) -> DataFrame:

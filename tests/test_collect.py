@@ -5,7 +5,6 @@ import datetime as dt
 import brute
 import pytest
 from compare import assert_same, duckdb_rows, rows_of
-from pyspark.sql import functions as F
 
 from crashsift import schemas
 from crashsift.functions import events as ev

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashsift.operators import enrich
 from crashsift.plans import ingest
 from crashsift.plans import queries as q
-from crashsift.sources import jsonl, payloads
+from crashsift.sources import jsonl
 from crashsift.sources.staging import read_staged_files
 from crashsift.streaming.ingest import start_stream_ingest
 
@@ -195,3 +195,24 @@ def test_stream_ingest_equals_batch_across_restart(spark, small_dir):
     assert_same(rows_of(streamed.select(*cols)), rows_of(batch.select(*cols)))
     # the files hold exactly the staged lines
     assert batch.count() == q.staged_records(spark, small_dir).count()
+
+
+def test_daily_rollup_counts_ingested_rows(spark, tables_dir):
+    got = rows_of(q.daily_log_rollup(spark, tables_dir))
+    staged = ingest.ingest_staged_logs(spark.read.parquet(f"{tables_dir}/staged_lines.parquet"), AS_OF)
+    pushed = ingest.ingest_payloads(spark.read.parquet(f"{tables_dir}/payloads.parquet"), AS_OF)
+    want = Counter()
+    totals = {}
+    for r in staged.collect() + pushed.collect():
+        key = (r.log_date, r.host or "unknown", r.severity)
+        n, s, c, p = totals.get(key, (0, 0, 0, 0))
+        tags = set(r.tags)
+        totals[key] = (
+            n + 1,
+            s + ("suspicious" in tags),
+            c + ("critical_event" in tags),
+            p + bool(tags & {"_jsonparsefailure", "_dateparsefailure"}),
+        )
+    for key, value in totals.items():
+        want[(*key, *value)] += 1
+    assert_same(got, want)

@@ -3,7 +3,6 @@
 import json
 
 import brute
-from pyspark.sql import functions as F
 
 from crashsift.functions import text as tx
 from crashsift.plans import queries as q
