@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.operators import batch as batch_ops
 from crashsift.operators import cluster, features, forest, report
-from crashsift.session import checkpoint_root, keep
+from crashsift.session import cache_scope, checkpoint_root, keep, release
 
 ANALYSIS_COLUMNS = ["log_id", "ts", "level", "message", "source", "host", "clean_message"]
 
@@ -26,8 +25,7 @@ def persisted_batch(stored_logs: DataFrame, limit: int | None = None) -> DataFra
     Templates cost regular-expression work per row and every later step reads
     them; a lost cached block is recomputed from the store scan.
     """
-    batch = batch_ops.analysis_batch(stored_logs, limit).select(*ANALYSIS_COLUMNS)
-    return batch.persist(StorageLevel.MEMORY_AND_DISK)
+    return keep(batch_ops.analysis_batch(stored_logs, limit).select(*ANALYSIS_COLUMNS))
 
 
 @dataclass
@@ -37,6 +35,7 @@ class Vectors:
     templates: DataFrame
     model: features.TfidfModel
     vocabulary: DataFrame
+    weighted: DataFrame  # cached templates with terms, before vectorising
 
 
 def vectorize(batch: DataFrame, max_features: int = features.MAX_FEATURES) -> Vectors:
@@ -45,7 +44,7 @@ def vectorize(batch: DataFrame, max_features: int = features.MAX_FEATURES) -> Ve
     weighted = keep(features.with_terms(batch_ops.template_weights(batch)))
     model, vocab = features.fit_tfidf(weighted, max_features)
     templates = keep(model.transform(weighted).drop("tokens", "terms"))
-    return Vectors(templates, model, vocab)
+    return Vectors(templates, model, vocab, weighted)
 
 
 @dataclass
@@ -103,10 +102,11 @@ class AnalysisResult:
     vocabulary: DataFrame
     offset: float | None
     batch: DataFrame  # the persisted analysis batch
+    cached: list[DataFrame]  # everything this run cached, batch included
 
     def release(self) -> None:
-        """Drop the cached analysis batch once the results have been written or read."""
-        self.batch.unpersist()
+        """Drop what the run cached, once its results have been written or read."""
+        release(self.cached)
 
 
 def analyze_logs(
@@ -121,17 +121,21 @@ def analyze_logs(
     root_cause_rule: str = "largest",
     approximate_offset: bool = False,
 ) -> AnalysisResult:
-    """Analyse the newest ``limit`` stored logs (all of them for ``None``)."""
-    batch = persisted_batch(stored_logs, limit)
-    vectors = vectorize(batch, max_features)
-    detection = detect(batch, vectors, contamination, approximate_offset=approximate_offset)
-    per_template = detection.templates.select(
-        "clean_message", "features", "anomaly_score", "anomaly"
-    )
-    scored = batch_ops.attach_results(batch, per_template)
-    anomalies = scored.where(F.col("anomaly") == 1)
-    # clustering iterates; cut its lineage so report plans stay small
-    clustered = cluster_anomalies(anomalies, eps, min_samples).checkpoint(eager=True)
+    """Analyse the newest ``limit`` stored logs (all of them for ``None``).
+
+    Intermediate results are cached for the run; ``release()`` drops them.
+    """
+    with cache_scope() as cached:
+        batch = persisted_batch(stored_logs, limit)
+        vectors = vectorize(batch, max_features)
+        detection = detect(batch, vectors, contamination, approximate_offset=approximate_offset)
+        per_template = detection.templates.select(
+            "clean_message", "features", "anomaly_score", "anomaly"
+        )
+        scored = batch_ops.attach_results(batch, per_template)
+        anomalies = scored.where(F.col("anomaly") == 1)
+        # clustering iterates; cut its lineage so report plans stay small
+        clustered = cluster_anomalies(anomalies, eps, min_samples).checkpoint(eager=True)
     return AnalysisResult(
         scored=scored.drop("features"),
         clustered=clustered,
@@ -140,4 +144,5 @@ def analyze_logs(
         vocabulary=vectors.vocabulary,
         offset=detection.offset,
         batch=batch,
+        cached=cached,
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, SparkSession
@@ -91,12 +92,36 @@ def spread(df):
     return df
 
 
+_CACHE_SCOPES: list[list] = []
+
+
 def keep(df):
     """Cache a result that later steps read several times (memory, spilling to disk).
 
     Lost blocks are recomputed from a short lineage; iterative steps, whose
-    lineage grows, cut it with ``checkpoint()`` instead.
+    lineage grows, cut it with ``checkpoint()`` instead. The cached DataFrame
+    is recorded in every open ``cache_scope`` so its owner can release it.
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    for scope in _CACHE_SCOPES:
+        scope.append(kept)
+    return kept
+
+
+@contextmanager
+def cache_scope():
+    """Collect the DataFrames cached by ``keep`` inside the block, for releasing later."""
+    scope: list = []
+    _CACHE_SCOPES.append(scope)
+    try:
+        yield scope
+    finally:
+        _CACHE_SCOPES.remove(scope)
+
+
+def release(cached) -> None:
+    """Unpersist every DataFrame of a cache scope."""
+    for df in cached:
+        df.unpersist()
