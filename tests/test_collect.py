@@ -56,6 +56,7 @@ def test_window_cases(spark):
     def t(hms):
         return dt.datetime(2024, 1, 1, *hms)
 
+    # made-up events of one host for the test
     rows = [
         (1, "h", "System", t((9, 0, 0)), 41, 4, "older shutdown", None),
         (2, "h", "System", t((11, 29, 59)), 2000, 4, "one second early", None),
@@ -77,6 +78,7 @@ def test_window_cases(spark):
 
 
 def test_level_and_message_cases(spark):
+    # made-up events for the test
     rows = [
         (1, "h", "System", dt.datetime(2024, 1, 1), 41, 4, " a\r\nb ", ["x"]),
         (2, "h", "System", dt.datetime(2024, 1, 1), 6006, 1, "  ", ["x", "y"]),
