@@ -132,45 +132,48 @@ def root_cause_summary(clustered: DataFrame, n_samples: int = N_SAMPLES) -> Data
     """One row: root cluster, its size, sample messages, level histogram and the anomaly total.
 
     Cluster fields are null when every anomaly is noise or there are none.
-    Only bounded pieces are gathered: at most one root row, ``n_samples``
-    samples and one count per level of the root cluster.
+    The parts (total, root cluster, its samples, its level counts) are each
+    at most a few rows; they are stacked and folded by one aggregate, so no
+    part is joined to another and nothing but these bounded rows is gathered.
     """
-    root = F.broadcast(
-        root_cause_cluster(clustered).select(
-            F.lit(1).alias("_k"), F.col("cluster_id").alias("root_cause_cluster"), "cluster_size"
-        )
-    )
-    total = clustered.agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count")).withColumn(
-        "_k", F.lit(1)
-    )
-    samples = (
-        cluster_samples(clustered, n_samples)
-        .join(root.select(F.col("root_cause_cluster").alias("cluster_id")), "cluster_id", "left_semi")
-        .groupBy(F.lit(1).alias("_k"))
-        .agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("sample_no", "message"))),
-                lambda s: s.getField("message"),
-            ).alias("sample_messages")
-        )
-    )
-    levels = (
-        cluster_level_counts(clustered)
-        .join(root.select(F.col("root_cause_cluster").alias("cluster_id")), "cluster_id", "left_semi")
-        .groupBy(F.lit(1).alias("_k"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("log_levels"))
-    )
-    return (
-        total.join(root, "_k", "left")
-        .join(F.broadcast(samples), "_k", "left")
-        .join(F.broadcast(levels), "_k", "left")
-        .select(
-            F.col("root_cause_cluster").cast("bigint"),
-            "anomaly_count",
-            F.col("cluster_size").cast("bigint"),
-            "sample_messages",
-            F.col("log_levels").cast("map<string,bigint>"),
+    root = root_cause_cluster(clustered)
+    root_id = F.broadcast(root.select(F.col("cluster_id").alias("_root")))  # zero or one row
+    in_root = F.col("cluster_id") == F.col("_root")
+    sample_t = "struct<n:int,message:string>"
+    level_t = "struct<level:string,n:bigint>"
+
+    def part(df, total=None, root_col=None, size=None, sample=None, level=None):
+        return df.select(
+            (total if total is not None else F.lit(None)).cast("bigint").alias("total"),
+            (root_col if root_col is not None else F.lit(None)).cast("bigint").alias("root"),
+            (size if size is not None else F.lit(None)).cast("bigint").alias("size"),
+            (sample if sample is not None else F.lit(None)).cast(sample_t).alias("sample"),
+            (level if level is not None else F.lit(None)).cast(level_t).alias("level"),
         )
+
+    totals = part(clustered.agg(F.count(F.lit(1)).alias("n")), total=F.col("n"))
+    roots = part(root, root_col=F.col("cluster_id"), size=F.col("cluster_size"))
+    samples = part(
+        cluster_samples(clustered, n_samples).join(root_id, in_root, "left_semi"),
+        sample=F.struct(F.col("sample_no").alias("n"), F.col("message")),
+    )
+    levels = part(
+        cluster_level_counts(clustered).join(root_id, in_root, "left_semi"),
+        level=F.struct("level", "n"),
+    )
+    stacked = totals.unionByName(roots).unionByName(samples).unionByName(levels)
+    has_root = F.max("root").isNotNull()
+    return stacked.agg(
+        F.max("root").alias("root_cause_cluster"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("anomaly_count"),
+        F.max("size").alias("cluster_size"),
+        F.when(
+            has_root,
+            F.transform(F.array_sort(F.collect_list("sample")), lambda x: x["message"]),
+        ).alias("sample_messages"),
+        F.when(has_root, F.map_from_entries(F.collect_list("level")))
+        .cast("map<string,bigint>")
+        .alias("log_levels"),
     )
 
 
