@@ -398,18 +398,22 @@ def detected_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approximate_offset(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact and approximate contamination offsets side by side, and the anomalies each flags."""
+    """Exact and approximate contamination offsets of one forest, and the anomalies each flags.
+
+    The approximate offset is ``percentile_approx`` over log rows, with memory
+    bounded however many distinct templates (scores) there are.
+    """
     batch, vectors = _vectors(spark, folder)
     exact = analysis.detect(batch, vectors)
-    approx = analysis.detect(batch, vectors, approximate_offset=True)
     rows = batch.select("clean_message").join(
         exact.templates.select("clean_message", "raw_score"), "clean_message"
     )
+    approx = forest.approx_score_offset(rows)
     return rows.agg(
         F.lit(exact.offset).cast("double").alias("exact_offset"),
-        F.lit(approx.offset).cast("double").alias("approx_offset"),
+        F.lit(approx).cast("double").alias("approx_offset"),
         F.count_if(F.col("raw_score") < F.lit(exact.offset)).cast("bigint").alias("exact_anomalies"),
-        F.count_if(F.col("raw_score") < F.lit(approx.offset)).cast("bigint").alias("approx_anomalies"),
+        F.count_if(F.col("raw_score") < F.lit(approx)).cast("bigint").alias("approx_anomalies"),
     )
 
 
