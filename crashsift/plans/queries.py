@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashsift import schemas
 from crashsift.functions import events as ev
 from crashsift.functions import text as tx
 from crashsift.functions.timestamps import timestamp_or_default
@@ -259,7 +260,7 @@ def anomaly_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = _read(spark, folder, "anomaly_runs")
     target = fresh_folder(spark, "anomaly-store")
     if not store.anomaly_write(deliveries, target):
-        return spark.createDataFrame([], store.schemas.ANOMALY_RECORDS)
+        return spark.createDataFrame([], schemas.ANOMALY_RECORDS)
     return store.anomaly_store_scan(spark, target)
 
 
@@ -321,7 +322,7 @@ def batch_templates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_with_template_results(spark: SparkSession, folder: str) -> DataFrame:
     """Template weights attached back to every batch row."""
-    batch = _batch(spark, folder)
+    batch = analysis.persisted_batch(_read(spark, folder, "stored_logs"), None)
     per_template = batch_ops.template_weights(batch).select("clean_message", "weight", "first_log_id")
     return batch_ops.attach_results(batch.select("log_id", "clean_message"), per_template).select(
         "log_id", "clean_message", "weight", "first_log_id"
@@ -338,7 +339,7 @@ def row_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Counted once per distinct template and joined back to rows.
     """
-    batch = _batch(spark, folder)
+    batch = analysis.persisted_batch(_read(spark, folder, "stored_logs"), None)
     templates = features.with_terms(batch.select("clean_message").distinct())
     counts = features.term_counts(templates, "clean_message")
     return batch.select("log_id", "clean_message").join(counts, "clean_message").select(

@@ -216,3 +216,12 @@ def test_daily_rollup_counts_ingested_rows(spark, tables_dir):
     for key, value in totals.items():
         want[(*key, *value)] += 1
     assert_same(got, want)
+
+
+def test_staging_round_trip_keeps_records(spark, tables_dir):
+    records = q.crash_log_collection(spark, tables_dir).select(
+        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("ts_text"),
+        "level", "source", "event_id", "message", "host",
+    )
+    back = q.staging_round_trip(spark, tables_dir).drop("line")
+    assert_same(rows_of(back), rows_of(records))
