@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.functions.text import WORD_CHARS
+from crashsift.session import keep
 
 # Width of the feature vectors: the number of vocabulary terms kept.
 MAX_FEATURES = 100
@@ -220,7 +221,8 @@ def tfidf_by_group(
     by_total = Window.partitionBy(*group).orderBy(F.col("total").desc(), F.col("term").asc())
     kept = totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= max_features)
     rows_per_group = weighted_terms.groupBy(*group).agg(F.sum("weight").alias("_n"))
-    vocab = (
+    # read twice below (widths and entries); at most max_features rows per group
+    vocab = keep(
         kept.withColumn("idx", (F.row_number().over(Window.partitionBy(*group).orderBy("term")) - 1).cast("int"))
         .join(rows_per_group, group)
         .withColumn("idf", idf(F.col("_n").cast("double"), F.col("df")))
@@ -233,26 +235,31 @@ def tfidf_by_group(
         .groupBy(*group, "clean_message", "idx", "idf")
         .agg(F.count(F.lit(1)).alias("tf"))
         .groupBy(*group, "clean_message")
-        .agg(F.collect_list(F.struct("idx", (F.col("tf") * F.col("idf")).alias("v"))).alias("_sparse"))
+        # sorted by idx so the norm sums in a fixed order: equal templates must get
+        # bit-identical vectors, or the forest could split between them
+        .agg(
+            F.array_sort(F.collect_list(F.struct("idx", (F.col("tf") * F.col("idf")).alias("v"))))
+            .alias("_sparse")
+        )
     )
     base = weighted_terms.drop("tokens", "terms").join(widths, group, "left").join(
         entries, [*group, "clean_message"], "left"
     )
     width = F.coalesce(F.col("_width"), F.lit(0))
     sparse = F.coalesce(F.col("_sparse"), F.array().cast("array<struct<idx:int,v:double>>"))
-    norm = F.sqrt(F.aggregate(sparse, F.lit(0.0), lambda acc, s: acc + s["v"] * s["v"]))
-    lookup = F.map_from_entries(sparse)
-    slots = F.arrays_zip(
-        F.sequence(F.lit(0), width - 1).alias("i"),
-        F.array_repeat(lookup, width).alias("m"),
-        F.array_repeat(norm, width).alias("n"),
+    norm = F.sqrt(F.aggregate(sparse, F.lit(0.0), lambda acc, e: acc + e["v"] * e["v"]))
+    # scatter each non-zero entry into a zero vector: width x non-zeros steps per row
+    zeros = F.when(width > 0, F.array_repeat(F.lit(0.0), width)).otherwise(F.array().cast("array<double>"))
+    raw = F.aggregate(
+        sparse,
+        zeros,
+        lambda acc, e: F.transform(acc, lambda x, j: F.when(j == e["idx"], e["v"]).otherwise(x)),
     )
-    dense = F.when(width == 0, F.array().cast("array<double>")).otherwise(
-        F.transform(
-            slots,
-            lambda z: F.when(
-                z["n"] > 0, F.coalesce(F.try_element_at(z["m"], z["i"]), F.lit(0.0)) / z["n"]
-            ).otherwise(F.lit(0.0)),
-        )
+    with_raw = base.withColumn("_raw", raw).withColumn("_norm", norm)
+    dense = F.zip_with(
+        F.col("_raw"),
+        F.array_repeat(F.col("_norm"), width),
+        lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)),
     )
-    return base.withColumn("features", dense).drop("_width", "_sparse"), vocab
+    vectors = with_raw.withColumn("features", dense).drop("_raw", "_norm", "_width", "_sparse")
+    return vectors, vocab
