@@ -422,14 +422,15 @@ def store_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME, run_id: str
     """Analyse the whole store; write the anomaly records under the run id and return them."""
     result = analysis.analyze_logs(_read(spark, folder, "stored_logs"), as_of, run_id, limit=None)
     target = fresh_folder(spark, "anomaly-store")
-    if store.anomaly_write(result.records, target):
-        return store.anomaly_store_scan(spark, target)
-    return result.records
+    written = store.anomaly_write(result.records, target)
+    result.release()  # records come from checkpointed clusters
+    return store.anomaly_store_scan(spark, target) if written else result.records
 
 
 def store_root_cause(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
     """The one-row root-cause summary of an analysis of the whole store."""
     result = analysis.analyze_logs(_read(spark, folder, "stored_logs"), as_of, "store-analysis", limit=None)
+    result.release()  # the summary comes from checkpointed clusters
     return result.summary
 
 
@@ -450,6 +451,7 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
         ingest.store_logs(new_logs, target)
         stored = stored.unionByName(store.log_store_scan(spark, target).drop("log_date"))
     result = analysis.analyze_logs(stored, as_of, "boot-analysis", limit=None)
+    result.release()  # the summary comes from checkpointed clusters
     return result.summary
 
 
