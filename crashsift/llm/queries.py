@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.llm import language, mixing, packing, quality, simhash, surrogates, token_counts, url_filter, vector_search
+from crashsift.llm import language, mixing, packing, quality, repeats, simhash, surrogates, token_counts, url_filter, vector_search
 from crashsift.llm.quality import words_of
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -52,6 +52,11 @@ def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFra
     return surrogates.replace_personal_data(table(spark, sf_dir, "documents"), SURROGATE_KEY)
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    return repeats.repeated_passages(table(spark, sf_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages may be used, by rules on host and path and by a list of unwanted hosts."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
