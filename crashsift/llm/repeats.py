@@ -122,16 +122,16 @@ CUT_SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 strin
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256, repeats) for every row of ``docs``."""
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    group = Window.partitionBy("key")
-    seeds = spread(texts.where("doc_id is not null")).mapInArrow(_seeds, "key bigint, doc bigint, settled boolean")
+    every = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts, group = every.where("doc_id is not null"), Window.partitionBy("key")
+    seeds = spread(texts).mapInArrow(_seeds, "key bigint, doc bigint, settled boolean")
     alone = seeds.where("not settled").drop("settled")
     shared = (
         alone.withColumn("low", F.min("doc").over(group)).withColumn("high", F.max("doc").over(group)).where("low < high").select("doc", "key")
         .unionByName(seeds.where("settled").select("doc", "key"))
         .groupBy("doc").agg(F.collect_set("key").alias("seeds"))
     )
-    # both joins read the same exchange of the texts
+    # this join and the last one read the same texts, so these are shuffled once
     windows = (
         texts.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "seeds")
         .mapInArrow(_windows, "key bigint, doc bigint, start int, settled boolean")
@@ -141,4 +141,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .unionByName(windows.where("settled").select("doc", "start"))
         .groupBy("doc").agg(F.collect_set("start").alias("starts"))
     )
-    return texts.join(removed, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts").mapInArrow(_cut, CUT_SCHEMA)
+    marked = texts.join(removed, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
+    nameless = every.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    return marked.mapInArrow(_cut, CUT_SCHEMA).unionByName(nameless.mapInArrow(_cut, CUT_SCHEMA))
