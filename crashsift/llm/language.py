@@ -28,6 +28,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 from crashsift.llm.texts import distinct_words, map_texts, split_words, sum_by_text, text_slices
 
 SAMPLE_PER_LANGUAGE = 500
+#: More than there are written languages; the most frequent ones are learnt if labels name more.
+MAX_LANGUAGES = 10_000
 MAX_SEQUENCES = 200_000
 #: Log-likelihood that each further language must gain, times the logarithm of the number of words.
 PENALTY = 6.0
@@ -165,8 +167,8 @@ def fit_languages(
     known = labelled.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw")
     ).where(F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-    drawn = known.join(sizes, "lang").where(
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES)
+    drawn = known.join(F.broadcast(sizes), "lang").where(
         F.pmod("draw", F.lit(1_000_003)) * F.col("docs") < F.lit(1_000_003) * F.lit(sample_per_language)
     )
 
