@@ -448,7 +448,7 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
     if collection is not None:
         new_logs = ingest.ingest_staged_logs(read_staged_files(spark, collection), as_of)
         target = fresh_folder(spark, "log-store")
-        ingest.store_logs(new_logs, target)
+        ingest.store_logs(ingest.with_content_ids(new_logs), target)
         stored = stored.unionByName(store.log_store_scan(spark, target).drop("log_date"))
     result = analysis.analyze_logs(stored, as_of, "boot-analysis", limit=None)
     result.release()  # the summary comes from checkpointed clusters

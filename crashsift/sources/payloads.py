@@ -23,13 +23,19 @@ def json_payload_decode(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     elements = F.from_json(body, "array<string>", JSON_OPTIONS)
 
-    def item(text, whole_body_bad):
-        return F.struct(text.alias("text"), F.lit(whole_body_bad).alias("bad"))
+    # as text, a string element that holds JSON looks like an object
+    kinds = F.transform(F.from_json(body, "array<variant>", JSON_OPTIONS), lambda v: F.schema_of_variant(v))
+
+    def item(text, bad):
+        return F.struct(text.alias("text"), bad.alias("bad"))
+
+    def is_text(i):
+        return F.coalesce(F.get(kinds, i) == "STRING", F.lit(False))
 
     items = (
-        F.when(is_json_array(body), F.transform(elements, lambda e: item(e, False)))
-        .when(is_json_object(body), F.array(item(body, False)))
-        .otherwise(F.array(item(body, True)))
+        F.when(is_json_array(body), F.transform(elements, lambda e, i: item(e, is_text(i))))
+        .when(is_json_object(body), F.array(item(body, F.lit(False))))
+        .otherwise(F.array(item(body, F.lit(True))))
     )
     exploded = spread(payloads).where(body.isNotNull()).select(
         "payload_id", F.posexplode(items).alias("element_no", "item")

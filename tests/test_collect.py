@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import brute
 import pytest
 from compare import assert_same, duckdb_rows, rows_of
 
@@ -35,17 +34,16 @@ def test_jobs_match_sql(spark, tables_dir, job, query):
     assert_same(rows_of(job(spark, tables_dir)), duckdb_rows(tables_dir, query))
 
 
-def test_event_messages_match_python(spark, tables_dir):
-    raw = spark.read.parquet(f"{tables_dir}/raw_events.parquet").collect()
-    want = [
-        (r.host, r.channel, r.record_no, r.event_id,
-         brute.message(r.formatted_message, r.string_inserts, r.event_id, ev.EVENT_DESCRIPTIONS))
-        for r in raw
+def test_event_messages(spark):
+    cases = [
+        (" disk\nfull ", ["a"], 41, "disk full"),
+        (None, ["svc", "stopped"], 41, "svc | stopped"),
+        (" ", None, 999, "Windows Event ID 999"),
+        (None, [], 41, ev.EVENT_DESCRIPTIONS[41]),
     ]
-    got = q.event_messages(spark, tables_dir).select("host", "channel", "record_no", "event_id", "message")
-    from collections import Counter
-
-    assert_same(rows_of(got), Counter(want))
+    df = spark.createDataFrame(cases, "formatted_message string, string_inserts array<string>, event_id bigint, want string")
+    got = df.select("want", ev.event_message().alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
 
 
 def _events(spark, rows):

@@ -225,3 +225,27 @@ def test_staging_round_trip_keeps_records(spark, tables_dir):
     )
     back = q.staging_round_trip(spark, tables_dir).drop("line")
     assert_same(rows_of(back), rows_of(records))
+
+
+def test_text_elements_and_trailing_line_breaks_are_not_accepted(spark):
+    from crashsift.functions.timestamps import parse_iso_timestamp
+    from crashsift.sources.payloads import json_payload_decode
+
+    body = json.dumps(['{"message": "x"}', {"message": "y"}])
+    df = spark.createDataFrame([(1, body)], "payload_id bigint, body string")
+    got = json_payload_decode(df).orderBy("element_no").select("message", "malformed").collect()
+    assert [tuple(r) for r in got] == [('{"message": "x"}', True), ("y", False)]
+    times = spark.createDataFrame([("2026-02-05T10:11:12",), ("2026-02-05T10:11:12\n",)], "t string")
+    assert [r[0] for r in times.select(parse_iso_timestamp("t").isNull()).collect()] == [False, True]
+
+
+def test_content_ids_do_not_depend_on_file_names(spark):
+    from crashsift.plans.ingest import with_content_ids
+
+    def ids(name):
+        rows = [(name, i, m) for i, m in enumerate(["a", "b", "a", None])]
+        df = spark.createDataFrame(rows, "file_path string, line_no int, message string")
+        empty = {c: F.lit(None).cast("string") for c in ("ts", "level", "source", "event_id", "host")}
+        return {r.log_id for r in with_content_ids(df.withColumns(empty)).collect()}
+
+    assert ids("one") == ids("two") and len(ids("one")) == 4

@@ -153,3 +153,12 @@ def test_summary_cases(spark):
     assert s3.anomaly_count == 0 and s3.root_cause_cluster is None
     ranking = report.cluster_ranking(df).orderBy("rank").collect()
     assert [(r.rank, r.cluster_id, r.cluster_size) for r in ranking] == [(1, 0, 2), (2, 1, 2)]
+
+
+def test_every_tree_draws_from_all_rows(spark):
+    rows = spark.range(30_000).select(F.concat(F.lit("log"), "id").alias("log_id"))
+    drawn = forest.forest_sample(rows, 30_000, n_trees=3).groupBy("tree_id").agg(F.collect_set("log_id")).collect()
+    for tree, chosen in drawn:
+        lowest = rows.orderBy(F.xxhash64(F.lit(forest.SEED), F.lit(tree), "log_id"), "log_id").limit(forest.SAMPLE_SIZE)
+        assert set(chosen) == {r.log_id for r in lowest.collect()}
+    assert len(drawn) == 3

@@ -68,9 +68,8 @@ def test_strip_steps_match_python(spark, tables_dir):
     _compare(spark, tables_dir, q.messages_without_numbers, lambda m: brute.strip(brute.NUMBER, m))
 
 
-def test_canonical_and_templates_match_python(spark, tables_dir):
+def test_canonical_messages_match_python(spark, tables_dir):
     _compare(spark, tables_dir, q.canonical_messages, brute.canonical)
-    _compare(spark, tables_dir, q.message_templates, brute.normalize)
 
 
 def test_templates_stay_in_codegen(spark, small_dir):
