@@ -52,6 +52,7 @@ class Detection:
     templates: DataFrame  # + raw_score, anomaly_score, anomaly
     offset: float | None
     n_rows: int
+    forest: forest.Forest | None = None
 
 
 def detect(
@@ -75,7 +76,7 @@ def detect(
         offset = forest.approx_score_offset(rows, contamination)
     else:
         offset = forest.score_offset(scored, contamination)
-    return Detection(forest.flag_anomalies(scored, offset), offset, n_rows)
+    return Detection(forest.flag_anomalies(scored, offset), offset, n_rows, fitted)
 
 
 def cluster_anomalies(

@@ -21,8 +21,8 @@ from crashsift.functions import events as ev
 from crashsift.functions import text as tx
 from crashsift.functions.timestamps import timestamp_or_default
 from crashsift.operators import batch as batch_ops
-from crashsift.operators import collect, enrich, features, forest
-from crashsift.plans import analysis, ingest
+from crashsift.operators import collect, enrich, features, forest, history
+from crashsift.plans import analysis, ingest, scoring
 from crashsift.plans.hosts import host_root_cause
 from crashsift.session import fresh_folder, use_utc, utc_instant
 from crashsift.sources import jsonl, payloads, store, tables
@@ -32,6 +32,8 @@ RUN_TIME = "2026-02-16T00:00:00"
 # Period read by the date-bounded store scan.
 RANGE_FROM = "2026-02-10"
 RANGE_TO = "2026-02-12"
+# Logs from this time on are scored by a model of the earlier ones.
+NEW_LOGS_FROM = "2026-02-09T00:00:00"
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -217,20 +219,25 @@ def unified_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.input_union(files, pushed)
 
 
-def staged_log_ingest(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
-    """Ingest all staged lines into a new daily log store and return the ingested rows."""
-    logs = ingest.ingest_staged_logs(_read(spark, folder, "staged_lines"), as_of)
+def _ingested(spark: SparkSession, logs: DataFrame, origin: str) -> DataFrame:
+    """Append logs to a new store and return what it then holds, in the columns of ``logs`` without the id."""
     target = fresh_folder(spark, "log-store")
     ingest.store_logs(logs, target)
-    return logs.drop("log_id")
+    ref, position = ingest.ORIGINS[origin]
+    stored = store.log_store_rows(spark, target).withColumnsRenamed({"origin_ref": ref, "position": position})
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in logs.drop("log_id").schema])
+
+
+def staged_log_ingest(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
+    """Ingest all staged lines into a new daily log store and return what it holds."""
+    logs = ingest.ingest_staged_logs(_read(spark, folder, "staged_lines"), as_of)
+    return _ingested(spark, logs, "file")
 
 
 def payload_ingest(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
-    """Ingest all pushed payloads into a new daily log store and return the ingested rows."""
+    """Ingest all pushed payloads into a new daily log store and return what it holds."""
     logs = ingest.ingest_payloads(_read(spark, folder, "payloads"), as_of)
-    target = fresh_folder(spark, "log-store")
-    ingest.store_logs(logs, target)
-    return logs.drop("log_id")
+    return _ingested(spark, logs, "http")
 
 
 def daily_partition_counts(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
@@ -470,3 +477,24 @@ def daily_log_rollup(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFr
     pushed = ingest.ingest_payloads(_read(spark, folder, "payloads"), as_of)
     columns = ["log_date", "host", "severity", "tags"]
     return enrich.daily_rollup(staged.select(*columns).unionByName(pushed.select(*columns)))
+
+
+# ------------------------------------------------------------------ history
+
+
+def crash_precursors(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each message template appears before crashes than otherwise."""
+    return history.crash_precursors(_read(spark, folder, "raw_events"))
+
+
+def recurring_root_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalous templates with the runs that flagged them and the runs they were a root cause of."""
+    return history.recurring_root_causes(store.latest_deliveries(_read(spark, folder, "anomaly_runs")))
+
+
+def new_log_scores(spark: SparkSession, folder: str, since=NEW_LOGS_FROM) -> DataFrame:
+    """Fit and store an anomaly model on the logs before ``since``, and score all later ones with it."""
+    logs, model = _read(spark, folder, "stored_logs"), fresh_folder(spark, "anomaly-model")
+    is_new = F.col("ts") >= utc_instant(since)
+    scoring.save_model(spark, scoring.fit_model(logs.where(~is_new)), model)
+    return scoring.score_logs(logs.where(is_new), scoring.load_model(spark, model))

@@ -34,11 +34,13 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def utc_instant(value) -> Column:
-    """A timestamp literal for an instant given as ISO text or datetime; naive means UTC.
+    """A timestamp for an instant given as ISO text or datetime; naive means UTC, None the time of the query.
 
     The literal is built from ISO text with an explicit zone, so it does not
     depend on the session or Python process time zone.
     """
+    if value is None:
+        return F.current_timestamp()
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -79,6 +81,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly under ``folder``, in order of their names; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+    return [f"{folder.rstrip('/')}/{name}" for name in names]
+
+
 def spread(df):
     """Spread rows over all cores before CPU-heavy per-row work, if the input has too few splits.
 

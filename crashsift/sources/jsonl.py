@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from crashsift import schemas
 from crashsift.functions.text import has_visible_text
-from crashsift.session import spread
+from crashsift.session import spread, subfolders
 
 # Strict JSON: no single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -131,14 +131,8 @@ def jsonl_write(records: DataFrame, folder: str) -> str | None:
 
 def latest_collection(spark, folder: str) -> str | None:
     """The newest collection subfolder written by ``jsonl_write``, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    collections = sorted(n for n in names if n.startswith("collection-"))
-    return f"{folder.rstrip('/')}/{collections[-1]}" if collections else None
+    collections = [f for f in subfolders(spark, folder) if f.rsplit("/", 1)[1].startswith("collection-")]
+    return collections[-1] if collections else None
 
 
 def read_jsonl_lines(spark, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from crashsift.plans import ingest
 from crashsift.plans import queries as q
 from crashsift.sources import jsonl
 from crashsift.sources.staging import read_staged_files
+from crashsift.sources.store import log_store_rows
 from crashsift.streaming.ingest import start_stream_ingest
 
 AS_OF = dt.datetime(2026, 2, 16)
@@ -188,7 +189,10 @@ def test_stream_ingest_equals_batch_across_restart(spark, small_dir):
     start_stream_ingest(spark, staging, store, ckpt, AS_OF).awaitTermination()
     start_stream_ingest(spark, staging, store, ckpt, AS_OF).awaitTermination()
 
-    streamed = spark.read.parquet(store)
+    ingest.store_logs(ingest.ingest_payloads(spark.read.parquet(f"{small_dir}/payloads.parquet"), AS_OF), store)
+    both = log_store_rows(spark, store)  # what a batch adds after the stream is there too
+    assert both.where("origin = 'http'").count() == q.payload_records(spark, small_dir).count()
+    streamed = both.where("origin = 'file'").withColumnsRenamed({"origin_ref": "file_path", "position": "line_no"})
     batch = ingest.ingest_staged_logs(read_staged_files(spark, staging), AS_OF)
     cols = ["file_path", "line_no", "ts", "level", "source", "event_id", "message", "host", "severity", "tags"]
     assert streamed.count() == batch.count()

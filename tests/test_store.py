@@ -51,3 +51,12 @@ def test_collections_are_new_subfolders(spark):
     back = jsonl.read_jsonl_lines(spark, second).collect()
     assert [(r.ts_text, r.message, r.event_id) for r in back] == [("2026-02-01T10:00:00", "café é", 41)]
     assert jsonl.jsonl_write(rows.where("false"), staging) is None
+
+
+def test_broken_delivery_is_completed_by_a_retry(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="anomaly-store-"), "store")
+    at = dt.datetime(2026, 2, 4, 11, 0)
+    whole = _records(spark, [_row("a", "x", at), _row("a", "y", at)])
+    assert store.anomaly_write(whole.where("log_id = 'x'"), target)
+    assert store.anomaly_write(whole, target)
+    assert sorted(r.log_id for r in store.anomaly_store_scan(spark, target).collect()) == ["x", "y"]
