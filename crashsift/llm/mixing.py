@@ -72,7 +72,7 @@ def mix_sources(sized: DataFrame, sources: DataFrame) -> DataFrame:
         .join(sources.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name")))
         .select(F.col("source").alias("_name"), F.col("_range").alias("_at"), "_begin", "source_size", "target")
     )
-    within = Window.partitionBy("source", "_range").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "_range").orderBy("_place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     budget = F.round("target").cast("bigint")
     whole = F.floor(budget / F.greatest("source_size", F.lit(1)))
     rest = budget - whole * F.col("source_size") - F.col("_begin") - F.col("_ahead")
@@ -100,8 +100,10 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus, in the columns of ``docs``: one row for each time a document is taken.
 
     A document cut by the budget keeps its first words, a blank between them; its ``n_chars``, if any, follows.
+    Rows that share an id are all taken as often as the one of which most is taken.
     """
-    taken = plan.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).distinct()
+    most = F.max(F.struct(F.col("taken").alias("_taken"), F.col("size").alias("_size"))).alias("_most")
+    taken = plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(most).select("_id", "_most.*")
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     rows = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
