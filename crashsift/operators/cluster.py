@@ -5,12 +5,12 @@ equal vectors, so a template of weight w stands for w points at distance 0.
 
 * Scaling: z-scores per feature over the anomaly rows (population deviation);
   a feature constant over the anomalies becomes 0.
-* Neighbours: an exact similarity self-join. Every vector is projected onto a
-  few fixed unit directions and each projection is cut into cells of width
-  ``eps``. A projection never increases a distance, so two points within
-  ``eps`` lie in the same or adjacent cells: each point is joined with the
-  points of its own and adjacent cells (an equi-join on the cell key, never a
-  cartesian product) and the true distance is checked afterwards.
+* Neighbours: an exact similarity self-join. Every vector is projected onto the
+  few orthonormal directions along which the anomalies vary most, and each
+  projection is cut into cells of width ``eps``. A projection never increases a
+  distance, so two points within ``eps`` lie in the same or adjacent cells: keys
+  are joined on cells (an equi-join, never a cartesian product), pairs too far
+  apart in the projection are dropped, and the true distance decides on the rest.
 * Core points: a template is core when its own weight plus its neighbours'
   weights reach ``min_samples``.
 * Clusters: connected components of core templates under the neighbour
@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +37,7 @@ from crashsift.session import checkpoint_root, keep
 EPS = 0.8
 MIN_SAMPLES = 2
 # Projections used to cut the vector space into cells for the neighbour join.
-N_PROJECTIONS = 3
-PROJECTION_SEED = 7
-# Width of the projection directions; the usual feature-vector width.
-DEFAULT_PROJECTION_WIDTH = 100
+N_PROJECTIONS = 4
 # Safety bound on connected-component rounds; each round at least halves the work left.
 MAX_COMPONENT_ROUNDS = 64
 
@@ -101,14 +99,20 @@ def standardize(templates: DataFrame, features: str = "features", weight: str =
     )
 
 
-def projection_directions(width: int, n: int = N_PROJECTIONS, seed: int = PROJECTION_SEED) -> np.ndarray:
-    """``n`` fixed random unit vectors of the given width."""
-    rng = np.random.default_rng(seed)
-    d = rng.normal(size=(n, width))
-    return d / np.linalg.norm(d, axis=1, keepdims=True)
+def main_directions(points: DataFrame, vec: str, n: int = N_PROJECTIONS) -> list[list[float]]:
+    """Up to ``n`` orthonormal directions along which the vectors vary most, none for fewer than two points.
+
+    Shorter vectors count as filled up with zeros.
+    """
+    count, width = points.agg(F.count(F.lit(1)), F.max(F.size(vec))).first()
+    if count < 2 or not width:
+        return []
+    filled = F.concat(vec, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(vec)))
+    model = PCA(k=min(n, width), inputCol="v", outputCol="_").fit(points.select(array_to_vector(filled).alias("v")))
+    return model.pc.toArray().T.tolist()
 
 
-def _dot(vec: Column, direction: np.ndarray) -> Column:
+def _dot(vec: Column, direction: list[float]) -> Column:
     coeffs = F.array(*[F.lit(float(c)) for c in direction])
     return F.aggregate(
         F.zip_with(vec, coeffs, lambda a, b: F.coalesce(a * b, F.lit(0.0))),
@@ -124,8 +128,7 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float = EPS,
-                  width: int | None = None, extra: list[str] | None = None,
-                  group: list[str] | None = None) -> DataFrame:
+                  extra: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
     """Pairs (src, dst) of distinct keys with ``src < dst`` whose vectors lie within ``eps``.
 
     With ``group`` columns, only points of the same group are paired.
@@ -133,32 +136,31 @@ def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float =
     """
     extra = extra or []
     group = list(group or [])
-    # Any direction of norm <= 1 keeps the no-lost-pair guarantee: vectors
-    # shorter than it are padded with zeros, longer ones are projected on
-    # their first ``width`` coordinates. So the width needs no pass over the data.
-    width = width or DEFAULT_PROJECTION_WIDTH
-    dirs = projection_directions(width)
-    cell_cols = [F.floor(_dot(F.col(vec), d) / F.lit(float(eps))).cast("bigint") for d in dirs]
-    cells = points.select(*group, key, vec, *extra, F.array(*cell_cols).alias("cell"))
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=len(dirs))]
-    offset_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    probes = cells.select(
-        *group,
-        F.col(key).alias("dst"),
-        F.col(vec).alias("_vdst"),
-        *[F.col(c).alias(f"{c}_dst") for c in extra],
-        F.explode(
-            F.transform(offset_arr, lambda o: F.zip_with(F.col("cell"), o, lambda c, d: c + d))
-        ).alias("cell"),
-    )
-    owners = cells.select(
-        *group, F.col(key).alias("src"), F.col(vec).alias("_vsrc"),
-        *[F.col(c).alias(f"{c}_src") for c in extra], "cell",
+    directions = main_directions(points, vec)
+    # a little wider than eps, so that rounding can't part two neighbours
+    place = F.array(*[_dot(F.col(vec), d) / F.lit(eps * (1 + 1e-9)) for d in directions]).cast("array<double>")
+    cells = points.select(*group, key, place.alias("place")).withColumn("cell", F.transform("place", lambda x: F.floor(x)))
+    # of two neighbouring cells only one looks into the other
+    here = (0,) * len(directions)
+    steps = [o for o in itertools.product([-1, 0, 1], repeat=len(directions)) if o >= here]
+    steps = F.array(*[F.array(*map(F.lit, o)) for o in steps]).cast("array<array<bigint>>")
+    probes = cells.select(*group, F.col(key).alias("_b"), F.col("place").alias("_pb"), F.col("cell").alias("_from"), F.explode(steps).alias("_step"))
+    probes = probes.select(*group, "_b", "_pb", "_from", F.zip_with("_from", "_step", lambda c, d: c + d).alias("cell"))
+    pairs = (
+        cells.withColumnsRenamed({key: "_a", "place": "_pa"})
+        .join(probes, [*group, "cell"])
+        .where((F.col("cell") != F.col("_from")) | (F.col("_a") < F.col("_b")))
+        .where(squared_distance(F.col("_pa"), F.col("_pb")) <= 1)
+        .select(*group, F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"))
     )
-    pairs = owners.join(probes, [*group, "cell"]).where(F.col("src") < F.col("dst"))
-    d2 = squared_distance(F.col("_vsrc"), F.col("_vdst"))
+
+    def end(name: str) -> DataFrame:
+        return points.select(*group, F.col(key).alias(name), F.col(vec).alias(f"_v{name}"), *[F.col(c).alias(f"{c}_{name}") for c in extra])
+
     return (
-        pairs.withColumn("_d2", d2)
+        pairs.join(end("src"), [*group, "src"])
+        .join(end("dst"), [*group, "dst"])
+        .withColumn("_d2", squared_distance(F.col("_vsrc"), F.col("_vdst")))
         .where(F.col("_d2") <= F.lit(float(eps) * float(eps)))
         .select(
             *group, "src", "dst", F.sqrt("_d2").alias("distance"),

@@ -3,14 +3,17 @@ vocabulary of the most frequent terms, smoothed IDF and L2-normalised vectors.
 
 The model is fitted over weighted templates: a template's counts enter the
 totals once per log row that carries it. Only the fitted vocabulary (at most
-``max_features`` terms) reaches the driver; vectors are then a pure column
-expression over each template's terms, with no shuffle.
+``max_features`` terms) reaches the driver; vectors are then made row by
+row from each template's terms, with no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,33 +140,14 @@ class TfidfModel:
         return F.filter(F.transform(t, lambda x: F.array_position(vocab, x)), lambda i: i > 0)
 
     def transform(self, df: DataFrame, terms_col: str = "terms", out: str = "features") -> DataFrame:
-        """Add the L2-normalised TF-IDF vector; a row with no vocabulary term is all zeros.
-
-        Per-row values reach the lambdas only as arguments (``array_repeat``),
-        never as outer references, so the optimizer cannot inline them into a
-        lambda body and re-evaluate them once per vector element.
-        """
-        width = len(self.terms)
-        if not width:
+        """Add the L2-normalised TF-IDF vector; a row with no vocabulary term is all zeros."""
+        if not self.terms:
             return df.withColumn(out, F.array().cast("array<double>"))
-        idf_arr = F.array(*[F.lit(float(w)) for w in self.idf])
-        slots = F.sequence(F.lit(1), F.lit(width))
-        positions = self.vocabulary_positions(terms_col)
-        per_slot = F.arrays_zip(
-            idf_arr.alias("w"), slots.alias("i"), F.array_repeat(positions, width).alias("ps")
-        )
-        raw = F.transform(
-            per_slot,
-            lambda s: F.size(F.filter(s["ps"], lambda p: p == s["i"])).cast("double") * s["w"],
-        )
-        with_raw = df.withColumn("_raw", raw)
-        norm = F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + x * x))
-        scaled = F.zip_with(
-            F.col("_raw"),
-            F.array_repeat(norm, width),
-            lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)),
-        )
-        return with_raw.withColumn(out, scaled).drop("_raw")
+        counts = CountVectorizerModel.from_vocabulary(list(self.terms), inputCol=terms_col, outputCol="_counts")
+        weights = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_weighted")
+        unit = Normalizer(inputCol="_weighted", outputCol="_unit")
+        vectors = unit.transform(weights.transform(counts.transform(df)))
+        return vectors.withColumn(out, vector_to_array("_unit")).drop("_counts", "_weighted", "_unit")
 
 
 def with_terms(templates: DataFrame, text: str = "clean_message") -> DataFrame:

@@ -24,7 +24,7 @@ from crashsift.operators import batch as batch_ops
 from crashsift.operators import collect, enrich, features, forest, history
 from crashsift.plans import analysis, ingest, scoring
 from crashsift.plans.hosts import host_root_cause
-from crashsift.session import fresh_folder, use_utc, utc_instant
+from crashsift.session import checkpoint_root, fresh_folder, use_utc, utc_instant
 from crashsift.sources import jsonl, payloads, store, tables
 from crashsift.sources.staging import read_staged_files
 
@@ -101,16 +101,22 @@ def window_counts(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame
     return collect.shutdown_window_counts(_read(spark, folder, "raw_events"), as_of)
 
 
+def _collected(spark: SparkSession, folder: str, as_of) -> DataFrame:
+    """The collected records, computed once for all who read them."""
+    checkpoint_root(spark)
+    return collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of).checkpoint(eager=True)
+
+
 def crash_log_collection(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
     """Collect pre-shutdown records of every host and replace a staging folder with them."""
-    records = collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of)
+    records = _collected(spark, folder, as_of)
     jsonl.jsonl_write(records, fresh_folder(spark, "staging"))
     return records
 
 
 def staging_round_trip(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
     """Write the collected records as JSON lines and read the lines back."""
-    records = collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of)
+    records = _collected(spark, folder, as_of)
     staging = fresh_folder(spark, "staging")
     jsonl.jsonl_write(records, staging)
     latest = jsonl.latest_collection(spark, staging)
@@ -448,7 +454,7 @@ def boot_crash_analysis(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Dat
     from those files into a new daily store, and analysed together with the
     logs already stored. Data dependencies order the steps; no fixed wait.
     """
-    records = collect.collect_crash_logs(_read(spark, folder, "raw_events"), as_of)
+    records = _collected(spark, folder, as_of)
     staging = fresh_folder(spark, "staging")
     stored = _read(spark, folder, "stored_logs")
     collection = jsonl.jsonl_write(records, staging)

@@ -50,12 +50,16 @@ def is_json_array(text: Column) -> Column:
     )
 
 
-def record_fields(json_text: Column) -> dict[str, Column]:
-    """The six log fields of a JSON object: ts_text, level, source, event_id, message, host.
+def log_record(json_text: Column) -> Column:
+    """A JSON object as a struct with the keys of a log record."""
+    return F.from_json(json_text, schemas.LOG_RECORD_JSON, JSON_OPTIONS)
+
+
+def record_fields(rec: Column) -> dict[str, Column]:
+    """The six fields of a ``log_record``: ts_text, level, source, event_id, message, host.
 
     Missing keys and JSON null give null; a non-string message keeps its JSON text.
     """
-    rec = F.from_json(json_text, schemas.LOG_RECORD_JSON, JSON_OPTIONS)
     json_keys = ["@timestamp", "level", "source", "event_id", "message", "host"]
     return {name: rec.getField(key) for name, key in zip(schemas.PARSED_FIELDS, json_keys)}
 
@@ -67,13 +71,15 @@ def decode_lines(lines: DataFrame, text_col: str = "line", keys: list[str] | Non
     """
     keys = keys or []
     text = F.col(text_col)
-    ok = is_json_object(text)
+    # a step of its own, so that each line is parsed once and not once a field
+    parsed = lines.select(
+        *[F.col(k) for k in keys], text.alias("_text"), is_json_object(text).alias("_ok"), log_record(text).alias("_record")
+    )
     out = [F.col(k) for k in keys]
-    for name, field in record_fields(text).items():
-        fallback = text if name == "message" else None
-        out.append(F.when(ok, field).otherwise(fallback).alias(name))
-    out.append((~ok).alias("malformed"))
-    return lines.select(*out)
+    for name, field in record_fields(F.col("_record")).items():
+        fallback = F.col("_text") if name == "message" else None
+        out.append(F.when(F.col("_ok"), field).otherwise(fallback).alias(name))
+    return parsed.select(*out, (~F.col("_ok")).alias("malformed"))
 
 
 def jsonl_scan(staged_lines: DataFrame) -> DataFrame:

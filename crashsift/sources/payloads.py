@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.session import spread
-from crashsift.sources.jsonl import JSON_OPTIONS, is_json_array, is_json_object, record_fields
+from crashsift.sources.jsonl import JSON_OPTIONS, is_json_array, is_json_object, log_record, record_fields
 
 
 def json_payload_decode(payloads: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def json_payload_decode(payloads: DataFrame) -> DataFrame:
     text = F.col("item.text")
     element_ok = ~F.col("item.bad") & text.isNotNull() & is_json_object(text)
     out = [F.col("payload_id"), F.col("element_no").cast("int").alias("element_no")]
-    for name, field in record_fields(text).items():
+    for name, field in record_fields(log_record(text)).items():
         # a JSON null element has no text of its own
         fallback = F.coalesce(text, F.lit("null")) if name == "message" else None
         out.append(F.when(element_ok, field).otherwise(fallback).alias(name))

@@ -253,3 +253,17 @@ def test_content_ids_do_not_depend_on_file_names(spark):
         return {r.log_id for r in with_content_ids(df.withColumns(empty)).collect()}
 
     assert ids("one") == ids("two") and len(ids("one")) == 4
+
+
+def test_large_files_are_numbered_across_pieces(spark, tmp_path):
+    files = {"a.json": "".join(f"line {i} {'x' * (i % 90)}\r\n" for i in range(3000)), "b.json": "one\n\nthree", "c.json": "\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_staged_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((name, i, line) for name, text in files.items() for i, line in enumerate(text.splitlines(), 1))

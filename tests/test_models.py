@@ -162,3 +162,48 @@ def test_every_tree_draws_from_all_rows(spark):
         lowest = rows.orderBy(F.xxhash64(F.lit(forest.SEED), F.lit(tree), "log_id"), "log_id").limit(forest.SAMPLE_SIZE)
         assert set(chosen) == {r.log_id for r in lowest.collect()}
     assert len(drawn) == 3
+
+
+def test_score_offset_is_the_weighted_percentile(spark):
+    rng = random.Random(2)
+    rows = [(h, -rng.randrange(1, 60) / 64, rng.randrange(1, 9)) for h in ("a", "b", "b", "b") for _ in range(40)] + [("c", -0.5, 3), ("c", None, 2)]
+    scored = spark.createDataFrame(rows, "host string, raw_score double, weight int").repartition(5)
+    for share in (0.0, 0.2, 0.37, 1.0):
+        want = {h: np.percentile([s for g, s, w in rows if g == h and s is not None for _ in range(w)], 100 * share) for h in "abc"}
+        got = {r.host: r.offset for r in forest.score_offsets(scored, ["host"], share).collect()}
+        assert got == pytest.approx(want)
+    everything = [s for _, s, w in rows if s is not None for _ in range(w)]
+    assert forest.score_offset(scored) == pytest.approx(np.percentile(everything, 20))
+    assert forest.score_offset(scored.where("false")) is None
+
+
+def test_neighbours_match_brute_force(spark):
+    rng = random.Random(9)
+    points = [[rng.choice([0.0, 1.0, 2.0]) + rng.random() * 0.6 for _ in range(4)] for _ in range(150)] + [[1.0] * 4] * 3
+    frame = spark.createDataFrame([(f"t{i:03d}", i % 2, v) for i, v in enumerate(points)], "t string, g int, scaled array<double>")
+    near = {(i, j) for i in range(153) for j in range(i + 1, 153) if np.linalg.norm(np.subtract(points[i], points[j])) <= 1.1}
+    name = lambda pairs: sorted((f"t{i:03d}", f"t{j:03d}") for i, j in pairs)
+    assert len(near) > 100
+    assert sorted((r.src, r.dst) for r in cluster.eps_neighbors(frame, "t", eps=1.1).collect()) == name(near)
+    same = cluster.eps_neighbors(frame, "t", eps=1.1, group=["g"]).collect()
+    assert sorted((r.src, r.dst) for r in same) == name((i, j) for i, j in near if (i - j) % 2 == 0)
+    assert cluster.eps_neighbors(frame.limit(1), "t").count() == cluster.eps_neighbors(frame.limit(0), "t").count() == 0
+
+
+def test_report_parts(spark):
+    base = dt.datetime(2026, 2, 3)
+    clusters = [1, 1, 0, -1, 0, 1, -1, 2]
+    rows = [(f"l{i}", base - dt.timedelta(seconds=i), "ERROR" if i % 2 else "WARN", f"m{i}", "app", "H", -0.1 * i, c) for i, c in enumerate(clusters)]
+    df = spark.createDataFrame(rows, "log_id string, ts timestamp, level string, message string, source string, host string, anomaly_score double, cluster_id bigint")
+    scored = df.withColumn("anomaly", (F.col("cluster_id") >= 0).cast("int"))
+    assert report.anomaly_rate(scored).collect() == [(8, 6, 75.0)]
+    assert report.anomaly_rate(scored.limit(0)).collect() == [(0, 0, None)]
+    assert {r.log_id for r in report.noise_split(df).where("part = 'noise'").collect()} == {"l3", "l6"}
+    assert report.noise_split(df).where("part = 'member'").count() == 6
+    assert report.cluster_overview(df).collect() == [(8, 2, 3)]
+    assert sorted(report.cluster_sizes(df).collect()) == [(0, 2), (1, 3), (2, 1)]
+    for rule, root in (("largest", 1), ("cluster_zero", 0)):
+        records = report.anomaly_record(df, "r", base, rule).collect()
+        assert {r.log_id for r in records if r.is_root_cause} == {f"l{i}" for i, c in enumerate(clusters) if c == root}
+        assert sorted((r.log_id, r.message, r.cluster_id, r.anomaly_score) for r in records) == sorted((r[0], r[3], r[7], r[6]) for r in rows)
+        assert {(r.run_id, r.source, r.host) for r in records} == {("r", "app", "H")}
