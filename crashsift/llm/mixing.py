@@ -24,7 +24,7 @@ from crashsift.session import checkpoint_root, spread
 
 MAX_REPEATS = 3
 #: Documents that one range of places holds on average.
-RANGE_DOCS = 20_000
+RANGE_DOCS = 2_000
 
 
 def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
