@@ -42,26 +42,41 @@ TITLE = rf"(?:{'|'.join(sorted(MALE_TITLES + FEMALE_TITLES, key=lambda t: (-len(
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 IP = rf"(?<!\.){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
 SECRET = r"(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][0-9A-Za-z_-]{16,})(?![\p{L}\d])"
-PHONE = r"(?<![.+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d]|[.-]\d)|\+\d{8,15}(?!\d))"
+HEX = "[0-9a-fA-F]{1,4}"
+#: All eight groups, or fewer around a double colon with a digit somewhere.
+IPV6 = rf"(?<!:)(?:{HEX}(?::{HEX}){{7}}|(?=[a-fA-F:]*\d){HEX}(?::{HEX}){{0,6}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![\p{{L}}\d]|:[\p{{L}}\d])"
+#: What may stand between two digits of a phone number, and what may not follow the last.
+GAP, PHONE_END = r"(?:[ \u00A0\u202F]?\(|\)?[ \u00A0\u202F./-]?)", r"(?![\p{L}\d]|[.-]\d)"
+#: No date, and not the middle of one.
+NO_DATE = r"(?<!\d[./:-])(?![0-3]?\d[./ -][01]?\d[./ -](?:19|20)\d\d(?!\d))"
+#: Numbers with a known count of digits come first, so that they don't take in a number that follows.
+PHONE = r"(?<![.+])(?:" + "|".join([
+    rf"\+1{GAP}\d{{3}}(?:{GAP}\d){{7}}{PHONE_END}",
+    rf"(?:(?:\+|00)33{GAP}(?:\(?0{GAP})?|{NO_DATE}0)[1-9](?:{GAP}\d\d){{4}}{PHONE_END}",
+    rf"(?:\+|00)[1-9](?:{GAP}\d){{6,14}}{PHONE_END}",
+    rf"(?:\d{{2,4}}[ .-]|\(\d{{2,4}}\)[ .-]?)\d{{3,4}}[ .-]\d{{3,4}}{PHONE_END}",
+    rf"{NO_DATE}\(?0[1-9](?:{GAP}\d){{7,10}}{PHONE_END}",
+]) + ")"
 SOCIAL = r"(?<!-)\d{3}-\d{2}-\d{4}(?![\p{L}\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])"
 PERSON = rf"{TITLE}\.? \p{{Lu}}[\p{{Ll}}'’-]+(?: \p{{Lu}}[\p{{Ll}}'’-]+)?(?!\p{{L}})"
 #: Every entity starts where no letter or digit stands before it; what starts with a digit, a plus or a bracket is tried apart.
 ENTITY = (
-    rf"(?<![\p{{L}}\d])(?:(?=[\d+(])(?:{'|'.join([IP, SECRET, CARD, SOCIAL, PHONE])})"
-    rf"|(?<![._%+-]){EMAIL}|(?=\p{{L}})(?:{'|'.join([SECRET, ACCOUNT, PERSON])}))"
+    rf"(?<![\p{{L}}\d])(?:(?=[\d+(])(?:{'|'.join([IP, IPV6, SECRET, CARD, SOCIAL, PHONE])})"
+    rf"|(?<![._%+-]){EMAIL}|(?=\p{{L}})(?:{'|'.join([IPV6, SECRET, ACCOUNT, PERSON])}))"
 )
 #: A quick test that every text with an entity passes.
 HINT = rf"[\d@]|[{''.join(sorted({t[0] for t in MALE_TITLES + FEMALE_TITLES}))}]\p{{Ll}}{{1,8}}\.? \p{{Lu}}"
 
 
 def kind_of(entity: Column) -> Column:
-    """email, ip, secret, man, woman or number."""
+    """email, ip, ipv6, secret, man, woman or number."""
     women = "|".join(FEMALE_TITLES)
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), "ip")
+        .when(entity.contains(":"), "ipv6")
         .when(entity.rlike(rf"^({women})\.? "), "woman")
         .when(entity.rlike(rf"^{TITLE}\.? "), "man")
         .when(entity.rlike(r"^([0-9a-fA-F]{32,128}|AKIA.*|[a-z]+[-_].*)$"), "secret")
@@ -69,11 +84,19 @@ def kind_of(entity: Column) -> Column:
     )
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups of four digits, in lower case."""
+    part = lambda i: F.array_remove(F.split(F.coalesce(F.get(F.split(address, "::"), F.lit(i)), F.lit("")), ":"), "")
+    zeros = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), F.lit(8) - F.size(part(0)) - F.size(part(1))))
+    return F.array_join(F.transform(F.concat(part(0), zeros, part(1)), lambda g: F.lpad(F.lower(g), 4, "0")), ":")
+
+
 def same_form(entity: Column, kind: Column) -> Column:
     """One spelling for all spellings of an entity."""
     return (
         F.when(kind.isin("man", "woman"), F.regexp_replace(entity, rf"^{TITLE}\.? ", ""))
-        .when(kind == "number", F.regexp_replace(F.upper(entity), r"[ ().-]", ""))
+        .when(kind == "number", F.regexp_replace(F.upper(entity), r"[ \u00A0\u202F()./-]", ""))
+        .when(kind == "ipv6", _all_groups(entity))
         .otherwise(F.lower(entity))
     )
 
@@ -127,13 +150,15 @@ def surrogate(entity: Column, kind: Column, form: Column, draw: Column, key: str
     """The replacement of an entity at its ``draw``-th draw (from 0)."""
 
     def drawn(seed: Column) -> Column:
-        fixed = F.when(kind == "number", F.regexp_extract(entity, r"^(\+\d|[A-Z]{2}(?=\d)|)", 0)).otherwise("")
+        fixed = F.when(kind == "number", F.regexp_extract(entity, r"^(\+\d|\(?00?|[A-Z]{2}(?=\d)|)", 0)).otherwise("")
         end = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]*$", 0)).otherwise("")
         body = F.substr(entity, F.length(fixed) + 1, F.length(entity) - F.length(fixed) - F.length(end))
         address = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_draw(seed, i, 254) + 1).cast("string")), ".")
+        groups = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.lower(F.lpad(F.hex(_draw(seed, i, 65536)), 4, "0"))), ":")
         hexadecimal = (kind == "secret") & entity.rlike("^[0-9a-fA-F]+$")
         return (
             F.when(kind == "ip", address)
+            .when(kind == "ipv6", groups)
             .when(kind.isin("man", "woman"), _name(entity, seed, draw, kind == "man"))
             .otherwise(F.concat(fixed, let(body, lambda b: _letters(b, seed, hexadecimal)), end))
         )

@@ -133,6 +133,28 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates.replace_personal_data(many, "k").distinct().count() == 3000
 
 
+def test_phone_numbers_and_addresses_of_all_languages(spark):
+    """Made-up numbers and addresses as they are written in English, French, German and Spanish texts."""
+    found = [
+        "Call +1 212 555 0147 now", "Call (212) 555-0147 now", "Call +44 20 7946 0958 now", "Call 020 7946 0958 now",
+        "Appelez le +33 1 23 45 67 89 demain", "Appelez le 06 12 34 56 78 demain", "Appelez le 01.23.45.67.89 demain", "Appelez le +33 (0)6 12 34 56 78 demain",
+        "Tel. +49 171 1234567 abends", "Tel. 030 1234567 abends", "Tel. 0171/1234567 abends", "Tel. (030) 123456-78 abends", "Tel. 0049 30 1234567 abends",
+        "Llame al +34 912 34 56 78 hoy", "Llame al +34 612345678 hoy",
+        "from 2001:db8::8a2e:370:7334 today", "de fe80::1 hier", "von 2001:0DB8:0:0:0:8A2E:370:7334 aus", "desde 2001:db8:: hoy",
+    ]
+    kept = ["Am 09.01.2026 12:30 Uhr", "le 01 02 2026 12 personnes", "08.00-12.00 14.00-18.00 Uhr", "std::vector a::b x :: Int", "at 12:30:45", "0.123456789 and 05 12"]
+    rows = spark.createDataFrame(list(enumerate(found + kept)), "doc_id int, text string")
+    out = [r.text for r in surrogates.replace_personal_data(rows, "k").orderBy("doc_id").collect()]
+    for old, new in zip(found, out):
+        number = re.search(r"[+(\d][\d ()./+-]+\d|\S*:\S*", old)[0]
+        assert number not in new and new.split()[0] == old.split()[0] and new.split()[-1] == old.split()[-1]
+        if ":" not in old:
+            assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+            assert sum(a != b for a, b in zip(re.sub(r"\D", "", old)[-7:], re.sub(r"\D", "", new)[-7:])) >= 3
+    assert out[len(found) :] == kept
+    assert out[15].split()[1] == out[17].split()[1]
+
+
 def test_repeats_match_a_direct_search(spark, odd_docs):
     texts = {r.doc_id: words(r.text) for r in odd_docs.collect()}
     first = {}
