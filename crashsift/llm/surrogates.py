@@ -1,11 +1,15 @@
 """Personal data replaced by surrogates that read like the original.
 
 E-mail addresses, phone, card, account and social-security numbers, IP addresses, access keys
-and names after a title are found by pattern. Each gets a replacement drawn from a secret key
+and names of persons are found by pattern. Each gets a replacement drawn from a secret key
 and the entity itself: letters stay letters of the same script and case, digits stay
 digits, separators stay where they are, and a name keeps its gender and script. The same
 entity has the same surrogate in every document and spelling.
 
+A person is found by a title, or by a common given name before a surname. Given names and
+surnames are replaced word by word, each by its own form, wherever else the document has them:
+"Mr John Smith", "John" and "Smith" stay one person.
+
 Before texts are rewritten, the distinct entities are checked: no two may share a surrogate,
 and no surrogate may be an entity of the corpus. Those that clash draw again. Only texts
 with such an entity are joined with the new draws; all others are rewritten where they are read.
@@ -18,6 +22,8 @@ all columns but the text stay as they are; texts without personal data are uncha
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +31,31 @@ from crashsift.llm.quality import let
 from crashsift.session import checkpoint_root, spread
 
 MALE_TITLES = ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]
-FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"]
+FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Dra", "Госпожа", "Κυρία"]
+#: Titles of men and women alike.
+OTHER_TITLES = ["Dr", "Prof", "Mx", "Doctor", "Professor", "Doktor", "Docteur", "Professeur", "Profesor", "Доктор", "Профессор", "Καθηγητής"]
+#: Titles that may have a full stop; after one of the others a stop ends the sentence.
+SHORT_TITLES = {"Mr", "Mrs", "Ms", "Mx", "Sr", "Sra", "Srta", "Mme", "Mlle", "Dr", "Dra", "Prof"}
+#: Common given names of men and women by language, without those that are everyday words or places too.
+GIVEN_NAMES = {
+    "en": ("Adam Andrew Anthony Benjamin Brian Charles Christopher Daniel David Edward Eric George Henry Jack Jacob James Jason Jeffrey John Jonathan Joseph Joshua Kenneth Kevin Matthew Michael Nicholas Oliver Patrick Paul Peter Richard Robert Ronald Ryan Samuel Scott Simon Stephen Steven Thomas Timothy William",
+           "Alice Amanda Amy Anna Ashley Barbara Carol Catherine Deborah Donna Dorothy Elizabeth Emily Emma Hannah Helen Jane Jennifer Jessica Karen Kimberly Laura Linda Lisa Lucy Margaret Mary Megan Melissa Michelle Nancy Nicole Olivia Pamela Patricia Rachel Rebecca Ruth Sandra Sarah Sharon Stephanie Susan Vera"),
+    "de": ("Alexander Andreas Bernd Dieter Dirk Felix Florian Franz Friedrich Fritz Günter Hans Heinrich Heinz Helmut Holger Jan Jens Jonas Jürgen Karl Klaus Lukas Manfred Markus Martin Matthias Maximilian Otto Ralf Rainer Sebastian Stefan Sven Tobias Torsten Uwe Walter Werner Wolfgang",
+           "Andrea Angelika Anja Anke Annette Birgit Brigitte Christa Christina Claudia Elke Erika Eva Franziska Gabriele Gisela Greta Heike Helga Ingrid Johanna Julia Jutta Karin Katharina Katrin Lena Maria Marie Monika Nadine Petra Renate Sabine Silke Simone Susanne Tanja Ursula Ute"),
+    "fr": ("Alain Antoine Arnaud Bernard Bruno Christophe Claude Didier Dominique Émile Éric Étienne Fabrice François Frédéric Gérard Gilles Guillaume Guy Henri Jacques Jean Jérôme Julien Laurent Louis Luc Marc Marcel Michel Nicolas Olivier Pascal Philippe Pierre René Sébastien Thierry Yves",
+           "Agnès Amélie Anne Aurélie Camille Caroline Cécile Céline Chantal Christine Corinne Élodie Émilie Françoise Geneviève Hélène Isabelle Jacqueline Jeanne Juliette Léa Louise Lucie Manon Martine Mathilde Monique Nathalie Pauline Sandrine Sophie Suzanne Sylvie Valérie Véronique Virginie"),
+    "es": ("Alberto Alejandro Alfonso Álvaro Andrés Antonio Carlos Diego Eduardo Enrique Fernando Francisco Gonzalo Ignacio Javier Joaquín Jorge José Juan Luis Manuel Mario Miguel Pablo Pedro Rafael Ramón Raúl Ricardo Roberto Rubén Sergio Vicente Víctor",
+           "Alicia Ana Beatriz Carmen Cristina Dolores Elena Francisca Inés Irene Isabel Josefa Juana Lucía Luisa Marta María Montserrat Nuria Paula Raquel Rocío Rosa Silvia Susana Teresa Yolanda"),
+    "ru": ("Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Игорь Михаил Николай Олег Павел Сергей Юрий",
+           "Александра Анастасия Анна Валентина Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна Юлия"),
+    "el": ("Αλέξανδρος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Πέτρος", "Αικατερίνη Άννα Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία"),
+}
+MEN, WOMEN = (sorted({name for both in GIVEN_NAMES.values() for name in both[i].split()}) for i in (0, 1))
+STEMS = ["Al", "Ber", "Cor", "Dor", "El", "Fer", "Gis", "Hel", "Is", "Jor", "Kar", "Lor", "Mar", "Nor", "Or", "Pet", "Ros", "Sel", "Tam", "Ver", "Wil", "Zel"]
 #: Given names by script and gender, and parts that surnames are put together from.
 NAMES = {
-    "latin": (["Adam", "Bruno", "David", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon"],
-              ["Alice", "Clara", "Diana", "Emma", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sara"],
+    "latin": ([a + b for a in STEMS for b in ("bert", "fred", "ian", "ino", "mund", "olf", "win")],
+              [a + b for a in STEMS for b in ("anda", "ella", "etta", "iana", "ina", "inda", "onia")],
               ["bar", "del", "fen", "gor", "hal", "kin", "lam", "mor", "nes", "pol", "ran", "sel", "tor", "ven", "wil", "zan"]),
     "cyrillic": (["Антон", "Борис", "Иван", "Олег", "Павел", "Роман"], ["Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"],
                  ["бар", "вел", "гор", "дан", "кор", "лин", "мар", "нов", "пол", "ров", "сел", "тер"]),
@@ -38,7 +64,28 @@ NAMES = {
 }
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-TITLE = rf"(?:{'|'.join(sorted(MALE_TITLES + FEMALE_TITLES, key=lambda t: (-len(t), t)))})"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for one of the words, the longest first, that looks at those with the right first letter only."""
+    return "(?:" + "|".join(f"{a}(?:{'|'.join(sorted((w[1:] for w in words if w[0] == a), key=lambda w: (-len(w), w)))})" for a in sorted({w[0] for w in words})) + ")"
+
+
+ALL_TITLES = MALE_TITLES + FEMALE_TITLES + OTHER_TITLES
+SPACE = r"[ \u00A0\u202F\n]"
+TITLE = rf"(?:(?:{_any_of([t for t in ALL_TITLES if t in SHORT_TITLES])}\.?|M\.|{_any_of([t for t in ALL_TITLES if t not in SHORT_TITLES])}){SPACE})"
+#: Degrees between a title and a name.
+DEGREE = rf"(?:(?:med|phil|jur|rer|nat|pol|oec|habil|Ing|h|c)\. ?)"
+#: Words that begin a sentence rather than a name.
+NO_NAME = "(?:The|An?|And|But|In|On|At|He|She|It|We|They|This|That|Der|Die|Das|Er|Sie|Es|Wir|Ich|Und|Im|Am|Les?|La|Ils?|Elles?|Une?|Et|El|L[ao]s|Una|En|Y)"
+WORD = rf"(?!{NO_NAME}(?!\p{{L}}))\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+"
+PARTICLE = rf"(?:(?:[Vv][ao]n|[Vv]om|zur?|[Dd](?:e[lrns]?|ella|[aiou])|[Ll][ae]|[Tt]e[nr]){SPACE})"
+SURNAME = rf"{PARTICLE}{{0,3}}{WORD}(?:-{WORD})*"
+GIVEN = rf"{_any_of(MEN + WOMEN)}(?!\p{{L}})(?:-{WORD})?"
+INITIALS = rf"(?:\p{{Lu}}\.{SPACE}?)*"
+#: Known given names and a surname; after a title also one or two other names.
+FULL_NAME = rf"{GIVEN}{SPACE}(?:{GIVEN}{SPACE})*{INITIALS}{SURNAME}"
+PERSON = rf"(?<![\p{{L}}\d])(?=\p{{Lu}})(?:{TITLE}+{DEGREE}*{INITIALS}(?:{FULL_NAME}|{SURNAME}(?:{SPACE}{INITIALS}{SURNAME})?)|{FULL_NAME})"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 IP = rf"(?<!\.){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
 SECRET = r"(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][0-9A-Za-z_-]{16,})(?![\p{L}\d])"
@@ -60,25 +107,22 @@ PHONE = r"(?<![.+])(?:" + "|".join([
 SOCIAL = r"(?<!-)\d{3}-\d{2}-\d{4}(?![\p{L}\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])"
-PERSON = rf"{TITLE}\.? \p{{Lu}}[\p{{Ll}}'’-]+(?: \p{{Lu}}[\p{{Ll}}'’-]+)?(?!\p{{L}})"
-#: Every entity starts where no letter or digit stands before it; what starts with a digit, a plus or a bracket is tried apart.
+#: Every entity but names. It starts where no letter or digit stands before it; what starts with a digit, a plus or a bracket is tried apart.
 ENTITY = (
     rf"(?<![\p{{L}}\d])(?:(?=[\d+(])(?:{'|'.join([IP, IPV6, SECRET, CARD, SOCIAL, PHONE])})"
-    rf"|(?<![._%+-]){EMAIL}|(?=\p{{L}})(?:{'|'.join([IPV6, SECRET, ACCOUNT, PERSON])}))"
+    rf"|(?<![._%+-]){EMAIL}|(?=\p{{L}})(?:{'|'.join([IPV6, SECRET, ACCOUNT])}))"
 )
-#: A quick test that every text with an entity passes.
-HINT = rf"[\d@]|[{''.join(sorted({t[0] for t in MALE_TITLES + FEMALE_TITLES}))}]\p{{Ll}}{{1,8}}\.? \p{{Lu}}"
+#: A quick test that every text with such an entity passes.
+HINT = r"[\d@]"
+NAME_KINDS = ("man", "woman", "surname")
 
 
 def kind_of(entity: Column) -> Column:
-    """email, ip, ipv6, secret, man, woman or number."""
-    women = "|".join(FEMALE_TITLES)
+    """email, ip, ipv6, secret or number."""
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), "ip")
         .when(entity.contains(":"), "ipv6")
-        .when(entity.rlike(rf"^({women})\.? "), "woman")
-        .when(entity.rlike(rf"^{TITLE}\.? "), "man")
         .when(entity.rlike(r"^([0-9a-fA-F]{32,128}|AKIA.*|[a-z]+[-_].*)$"), "secret")
         .otherwise("number")
     )
@@ -94,8 +138,7 @@ def _all_groups(address: Column) -> Column:
 def same_form(entity: Column, kind: Column) -> Column:
     """One spelling for all spellings of an entity."""
     return (
-        F.when(kind.isin("man", "woman"), F.regexp_replace(entity, rf"^{TITLE}\.? ", ""))
-        .when(kind == "number", F.regexp_replace(F.upper(entity), r"[ \u00A0\u202F()./-]", ""))
+        F.when(kind == "number", F.regexp_replace(F.upper(entity), r"[ \u00A0\u202F()./-]", ""))
         .when(kind == "ipv6", _all_groups(entity))
         .otherwise(F.lower(entity))
     )
@@ -131,19 +174,20 @@ def _letters(text: Column, seed: Column, hexadecimal: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), new), "")
 
 
-def _name(entity: Column, seed: Column, draw: Column, man: Column) -> Column:
-    """Title, a given name if there was one, and a surname that gets longer with every draw."""
-    title = F.regexp_extract(entity, rf"^(?:{TITLE}\.? )?", 0)
-    words = F.split(F.regexp_replace(entity, rf"^{TITLE}\.? ", ""), " ")
+def _name(entity: Column, seed: Column, draw: Column, kind: Column) -> Column:
+    """A given name or a surname that gets longer with every draw; in capitals if the entity is."""
+    draws = F.sequence(F.lit(0), draw)
 
     def named(script: str) -> Column:
         men, women, parts = NAMES[script]
-        given = F.when(man, _pick(men, seed, 0)).otherwise(_pick(women, seed, 0))
-        longer = F.array_join(F.transform(F.sequence(F.lit(0), draw), lambda i: F.get(F.array(*map(F.lit, parts)), _draw(seed, i + 4, len(parts)))), "")
+        one_of = lambda values, at: F.get(F.array(*map(F.lit, values)), _draw(seed, at, len(values)))
+        given = lambda values: F.array_join(F.transform(draws, lambda i: one_of(values, i)), "-")
+        longer = F.array_join(F.transform(draws, lambda i: one_of(parts, i + 4)), "")
         surname = F.initcap(F.concat(*[_pick(parts, seed, i) for i in (1, 2, 3)], longer))
-        return F.when(F.size(words) > 1, F.concat(given, F.lit(" "), surname)).otherwise(surname)
+        return F.when(kind == "man", given(men)).when(kind == "woman", given(women)).otherwise(surname)
 
-    return F.concat(title, F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), named("greek")).otherwise(named("latin")))
+    name = F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), named("greek")).otherwise(named("latin"))
+    return let(name, lambda n: F.when(entity == F.upper(entity), F.upper(n)).otherwise(n))
 
 
 def surrogate(entity: Column, kind: Column, form: Column, draw: Column, key: str) -> Column:
@@ -159,15 +203,52 @@ def surrogate(entity: Column, kind: Column, form: Column, draw: Column, key: str
         return (
             F.when(kind == "ip", address)
             .when(kind == "ipv6", groups)
-            .when(kind.isin("man", "woman"), _name(entity, seed, draw, kind == "man"))
+            .when(kind.isin(*NAME_KINDS), _name(entity, seed, draw, kind))
             .otherwise(F.concat(fixed, let(body, lambda b: _letters(b, seed, hexadecimal)), end))
         )
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, form, draw.cast("string")), 256), drawn)
 
 
-def _entities(text: Column) -> Column:
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+def _names(text: Column) -> Column:
+    """(word, form, kind) of each word in the names of persons."""
+
+    def words(person: Column) -> Column:
+        name = F.regexp_replace(person, rf"^{TITLE}*{DEGREE}*{INITIALS}", "")
+        ends_in_a = lambda w: F.when(w.rlike("[aаяαά]$"), "woman").otherwise("man")
+        given = lambda w: F.when(person.rlike(rf"^{_any_of(FEMALE_TITLES)}\b"), "woman").when(person.rlike(rf"^(?:M\.|{_any_of(MALE_TITLES)}\b)"), "man").otherwise(ends_in_a(w))
+        kind = lambda w, i, name: (
+            F.when(w.isin(MEN), "man").when(w.isin(WOMEN), "woman")
+            .when((i == 0) & name.rlike(rf"^{WORD}{SPACE}"), given(w)).otherwise("surname")
+        )
+        return let(name, lambda n: F.transform(
+            F.regexp_extract_all(n, F.lit(WORD), F.lit(0)), lambda w, i: F.struct(w.alias("word"), F.lower(w).alias("form"), kind(w, i, n).alias("kind"))
+        ))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), words))
+
+
+def _pattern(names: Column) -> Column:
+    """What to replace in a text: all entities, and every mention of its names, also in capitals or with an s."""
+    word = names.getField("word")
+    spellings = F.array_distinct(F.concat(word, F.transform(word, F.initcap), F.transform(word, F.upper)))
+    mention = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\d])(?:"), F.array_join(F.reverse(F.array_sort(spellings)), "|"), F.lit(r")(?=[sS]?(?![\p{L}\d]))"))
+    return F.when(F.size(names) > 0, mention).otherwise(ENTITY)
+
+
+def _with_entities(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the pattern for a text and the (entity, kind, form) that it finds there, in order."""
+
+    def found(names: Column, pattern: Column) -> Column:
+        def known(entity: Column) -> Column:
+            at = F.array_position(names.getField("form"), F.lower(entity)).cast("int")
+            other = lambda kind: F.struct(entity.alias("entity"), kind.alias("kind"), same_form(entity, kind).alias("form"))
+            return let(at, lambda i: let(F.when(i > 0, F.get(names, i - 1).getField("kind")).otherwise(kind_of(entity)), other))
+
+        entities = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), known)
+        return F.when((F.size(names) > 0) | text.rlike(HINT), entities).otherwise(F.array().cast("array<struct<entity: string, kind: string, form: string>>"))
+
+    return let(_names(text), lambda names: let(_pattern(names), lambda pattern: let(found(names, pattern), lambda entities: body(pattern, entities))))
 
 
 def settle_draws(entities: DataFrame, key: str) -> DataFrame:
@@ -176,13 +257,14 @@ def settle_draws(entities: DataFrame, key: str) -> DataFrame:
     In each round, all but one of those that share a surrogate, and any whose surrogate is an
     entity itself, draw again. A round reads one row for each distinct entity.
     """
-    real = entities.select("kind", F.lower("form").alias("taken")).distinct()
+    sort = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("sort")
+    real = entities.select(sort, F.lower("form").alias("taken")).distinct()
     current = entities.withColumn("draw", F.lit(0))
     while True:
-        made = current.withColumn("taken", F.lower(same_form(surrogate(F.col("form"), F.col("kind"), F.col("form"), F.col("draw"), key), F.col("kind"))))
-        first = made.groupBy("kind", "taken").agg(F.min("form").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        shared = made.join(first.where("_n > 1"), ["kind", "taken"]).where("form != _first").select("kind", "form")
-        again = shared.unionByName(made.join(real, ["kind", "taken"], "left_semi").select("kind", "form")).distinct().checkpoint(eager=True)
+        made = current.withColumn("sort", sort).withColumn("taken", F.lower(same_form(surrogate(F.col("form"), F.col("kind"), F.col("form"), F.col("draw"), key), F.col("kind"))))
+        first = made.groupBy("sort", "taken").agg(F.min(F.struct("form", "kind")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        shared = made.join(first.where("_n > 1"), ["sort", "taken"]).where(F.struct("form", "kind") != F.col("_first")).select("kind", "form")
+        again = shared.unionByName(made.join(real, ["sort", "taken"], "left_semi").select("kind", "form")).distinct().checkpoint(eager=True)
         if again.isEmpty():
             return current.where("draw > 0")
         current = (
@@ -196,32 +278,26 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with surrogates in the text."""
     checkpoint_root(docs.sparkSession)
     text = F.col(text_col)
-    found = spread(docs.select(text.alias("_text"))).select(F.explode(_entities(F.col("_text"))).alias("entity"))
+    found = lambda rows: _with_entities(rows, lambda _, entities: entities)
     known = (
-        found.distinct()
-        .withColumn("kind", kind_of(F.col("entity")))
-        .select("kind", same_form(F.col("entity"), F.col("kind")).alias("form"))
+        spread(docs.select(text.alias("_text"))).select(F.explode(found(F.col("_text"))).alias("e"))
+        .select("e.kind", "e.form")
         .distinct()
         .checkpoint(eager=True)
     )
     redrawn = settle_draws(known, key)
 
     def rewrite(draw_of) -> Column:
-        def new(entity: Column) -> Column:
-            return let(kind_of(entity), lambda kind: let(same_form(entity, kind), lambda form: surrogate(entity, kind, form, draw_of(kind, form), key)))
-
-        return let(
-            _entities(text),
-            lambda e: F.when(F.size(e) > 0, F.array_join(F.zip_with(F.split(text, ENTITY, -1), F.transform(e, lambda x: new(x)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(text),
-        )
+        new = lambda e: surrogate(e.getField("entity"), e.getField("kind"), e.getField("form"), draw_of(e.getField("kind"), e.getField("form")), key)
+        joined = lambda pattern, e: F.array_join(F.zip_with(F.split(text, pattern, -1), F.transform(e, new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+        return _with_entities(text, lambda pattern, e: F.when(F.size(e) > 0, joined(pattern, e)).otherwise(text))
 
     if redrawn.isEmpty():
         return spread(docs).withColumn(text_col, rewrite(lambda kind, form: F.lit(0)))
     name = lambda kind, form: F.concat(kind, F.lit(" "), form)
     touched = (
-        docs.select(F.xxhash64(text).alias("_key"), F.explode(_entities(text)).alias("e"))
-        .withColumn("kind", kind_of(F.col("e")))
-        .select("_key", "kind", same_form(F.col("e"), F.col("kind")).alias("form"))
+        docs.select(F.xxhash64(text).alias("_key"), F.explode(found(text)).alias("e"))
+        .select("_key", "e.kind", "e.form")
         .distinct()
         .join(redrawn, ["kind", "form"])
         .groupBy("_key")

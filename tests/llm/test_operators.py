@@ -155,6 +155,23 @@ def test_phone_numbers_and_addresses_of_all_languages(spark):
     assert out[15].split()[1] == out[17].split()[1]
 
 
+def test_names_stay_one_person_through_a_document(spark):
+    """Made-up persons, with and without titles."""
+    texts = [
+        "Mr John Smith came. John Smith sat down, and Smith's dog too. SMITH left, said John.", "Then Mr Smith rang.",
+        "Prof. Dr. Krause und Thomas Becker kamen. Beckers Hund auch.", "M. Dupont et Mme Claire Moreau. Dupont parle.", "Ayer vino Juan García. García habló.",
+        "Dr Jones met Mary O'Neill. Jones spoke.", "Yes, Sir. Then the smith and the Bishop came.",
+    ]
+    out = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id").collect()]
+    for real in "John Smith SMITH Krause Thomas Becker Dupont Claire Moreau Juan García Jones Mary Neill".split():
+        assert not any(real in text for text in out), real
+    given, surname = out[0].split()[1:3]
+    assert out[0] == f"Mr {given} {surname} came. {given} {surname} sat down, and {surname}'s dog too. {surname.upper()} left, said {given}."
+    assert out[1] == f"Then Mr {surname} rang." and out[6] == texts[6]
+    assert re.fullmatch(r"Prof\. Dr\. \w+ und [\w-]+ (\w+) kamen\. \1s Hund auch\.", out[2])
+    assert re.fullmatch(r"M\. (\w+) et Mme [\w-]+ \w+\. \1 parle\.", out[3])
+
+
 def test_repeats_match_a_direct_search(spark, odd_docs):
     texts = {r.doc_id: words(r.text) for r in odd_docs.collect()}
     first = {}
