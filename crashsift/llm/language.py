@@ -30,7 +30,6 @@ from crashsift.llm.texts import distinct_words, map_texts, split_words, sum_by_t
 SAMPLE_PER_LANGUAGE = 500
 #: More than there are written languages; the most frequent ones are learnt if labels name more.
 MAX_LANGUAGES = 10_000
-MAX_SEQUENCES = 200_000
 #: Log-likelihood that each further language must gain, times the logarithm of the number of words.
 PENALTY = 6.0
 ROUNDS = 8
@@ -162,7 +161,7 @@ def fit_languages(
     """Learn letter sequences from about ``sample_per_language`` texts a language, chosen by hash of their id.
 
     Rows without a language are left out. What comes to the driver is a count for each language and
-    sequence, ``MAX_SEQUENCES`` at most.
+    sequence of the sample, so a language with few or short texts keeps all of its own.
     """
     known = labelled.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw")
@@ -185,7 +184,7 @@ def fit_languages(
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes), pa.string()), pa.array(codes), pa.array(found)], ["lang", "code", "n"])
 
     counts = drawn.select("lang", "text").mapInArrow(count, "lang string, code bigint, n bigint")
-    table = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "code").limit(MAX_SEQUENCES).toPandas()
+    table = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     codes = np.unique(table["code"].to_numpy(dtype=np.int64))
     seen = np.full((len(codes) + 1, len(languages)), 0.5)

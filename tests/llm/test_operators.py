@@ -250,6 +250,17 @@ def test_crowds_split_into_blocks_stay_linked(spark):
     assert set(group.values()) == {0}
 
 
+def test_a_small_language_is_learnt_beside_one_with_many_sequences(spark):
+    """Made-up texts: random Chinese characters, and one short text in an invented language."""
+    draw = random.Random(13)
+    many = " ".join("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(3)) for _ in range(80_000))
+    rows = spark.createDataFrame([(1, many, "aa"), (2, many, "aa"), (3, "bano kiru tamo selu", "zz")], "doc_id int, text string, lang string")
+    model = language.fit_languages(rows)
+    assert model.languages == ["aa", "zz"] and len(model.codes) > 200_000
+    judged = language.identify_languages(rows.where("doc_id = 3"), model).first()
+    assert judged.found.lang_pred == "zz"
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
