@@ -12,7 +12,7 @@ own rows share and passes on one document for each seed or window, so a passage
 a third of all documents have is no burden to a single task.
 
 Defined results: null and empty texts have no words; documents that repeat an id don't remove each
-other's words; a row without an id keeps all its words and removes none; words are compared as they are. Window hashes
+other's words, and each loses only its own repeats (they are told apart by 32 bits of a hash of the text); a row without an id keeps all its words and removes none; words are compared as they are. Window hashes
 have 64 bits, so a false match is expected once in about 10 ** 19 comparisons.
 """
 
@@ -86,31 +86,35 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc, start, settled) of windows with a shared seed; settled if a smaller document of the batch has it."""
+    """(key, doc, start, settled) of windows with a shared seed; settled if a smaller document of the batch has it.
+
+    The upper half of ``start`` tells texts apart that share an id.
+    """
     for batch in batches:
-        parts, names = [], batch.column("doc_id").to_numpy()
+        parts, names, own = [], batch.column("doc_id").to_numpy(), batch.column("own").to_numpy()
         for start, n in text_slices(batch.column("text")):
             text, place, key, seed = windows_of(batch.column("text").slice(start, n))
             shared = np.isin(seed, batch.column("seeds").slice(start, n).flatten().to_numpy())
-            parts.append((key[shared], names[start + text[shared]], place[shared]))
+            parts.append((key[shared], names[start + text[shared]], (own[start + text[shared]] << 32) | place[shared]))
         key, doc, place = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (zip(*parts, strict=True) if parts else ([], [], [])))
         low, _ = _shared_in_batch(key, doc)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(place, pa.int32()), pa.array(doc > low)], ["key", "doc", "start", "settled"])
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(place), pa.array(doc > low)], ["key", "doc", "start", "settled"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts, digest of the kept words, and the removed repeats (first word, number of words) of each text."""
     for batch in batches:
         rows = []
-        for name, text, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "starts")), strict=True):
+        for name, text, own, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "own", "starts")), strict=True):
+            starts = np.array(starts or [], np.int64)
+            starts = starts[starts >> 32 == own] & 0xFFFFFFFF
             words = (text or "").encode().split()
             change = np.zeros(len(words) + 1, np.int64)
-            if starts:
-                np.add.at(change, np.array(starts), 1)
-                np.add.at(change, np.array(starts) + WINDOW, -1)
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + WINDOW, -1)
             gone = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).reshape(-1, 2)
-            kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g) if starts else b" ".join(words)
+            kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g) if len(starts) else b" ".join(words)
             rows.append((name, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), [{"start": int(a), "length": int(b - a)} for a, b in edges]))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), CUT_TYPES, strict=True)], CUT_NAMES) if rows else pa.RecordBatch.from_arrays([pa.array([], t) for t in CUT_TYPES], CUT_NAMES)
 
@@ -123,6 +127,7 @@ CUT_SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 strin
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256, repeats) for every row of ``docs``."""
     every = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    own = F.shiftright(F.xxhash64("text"), 32).alias("own")
     texts, group = every.where("doc_id is not null"), Window.partitionBy("key")
     seeds = spread(texts).mapInArrow(_seeds, "key bigint, doc bigint, settled boolean")
     alone = seeds.where("not settled").drop("settled")
@@ -133,14 +138,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     # this join and the last one read the same texts, so these are shuffled once
     windows = (
-        texts.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "seeds")
-        .mapInArrow(_windows, "key bigint, doc bigint, start int, settled boolean")
+        texts.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "text", own, "seeds")
+        .mapInArrow(_windows, "key bigint, doc bigint, start bigint, settled boolean")
     )
     removed = (
         windows.where("not settled").drop("settled").withColumn("low", F.min("doc").over(group)).where("low < doc").select("doc", "start")
         .unionByName(windows.where("settled").select("doc", "start"))
         .groupBy("doc").agg(F.collect_set("start").alias("starts"))
     )
-    marked = texts.join(removed, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
-    nameless = every.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    marked = texts.join(removed, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", own, "starts")
+    nameless = every.where("doc_id is null").select("doc_id", "text", own, F.lit(None).cast("array<bigint>").alias("starts"))
     return marked.mapInArrow(_cut, CUT_SCHEMA).unionByName(nameless.mapInArrow(_cut, CUT_SCHEMA))

@@ -186,6 +186,14 @@ def test_repeats_match_a_direct_search(spark, odd_docs):
         assert sum(x.length for x in r.repeats) == len(gone)
 
 
+def test_texts_that_share_an_id_lose_their_own_repeats_only(spark):
+    passage = some_text("passage", 20)
+    long, short = f"{some_text(21, 50)} {passage}", some_text(22, 15)
+    texts = [(1, passage), (2, long), (2, short), (2, f"{passage} {some_text(23, 70)}")]
+    found = {r.n_words: [tuple(x) for x in r.repeats] for r in repeats.repeated_passages(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    assert found == {20: [], 70: [(50, 20)], 15: [], 90: [(0, 20)]}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr", "allow")]
     urls = {
