@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashsift.llm import language, mixing, packing, simhash, surrogates
 from crashsift.llm.quality import words_of
 from crashsift.llm.queries import SOURCE_WEIGHTS, SURROGATE_KEY
+from crashsift.llm.texts import row_key
 from crashsift.session import fresh_folder
 
 #: A document whose main language has a smaller share is no text in one language.
@@ -25,18 +26,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id.
 
-    A row that repeats the id and the text of another goes too, and so does one without an id.
+    A row that repeats the id and the text of another goes too.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("_row", row_key())
+    groups = simhash.near_duplicates(keyed, id_col="_row").groupBy(F.col("doc_id").alias("_row"), "component_id").count()
+    ids = keyed.select("_row", "doc_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "count")).alias("first")
+    first = groups.join(ids, "_row").groupBy("component_id").agg(smallest).select("first._row", "first.count").checkpoint(eager=True)
+    kept = keyed.join(first, "_row", "left_semi")
     repeated = first.where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source up to its target; a document taken twice is there twice."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
+    return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

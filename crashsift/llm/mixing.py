@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.llm.quality import words_of
+from crashsift.llm.texts import row_key
 from crashsift.operators.ordering import with_global_index
 from crashsift.session import checkpoint_root, spread
 
@@ -96,16 +97,23 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id"
     return mix_sources(sized, source_targets(weights_in_turn(totals, weights)))
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """The mixed corpus; rows without an id take part like all others."""
+    keyed = docs.withColumn("_row", row_key())
+    return apply_mix(keyed, plan_mix(keyed, weights, id_col="_row"), id_col="_row").drop("_row")
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The mixed corpus, in the columns of ``docs``: one row for each time a document is taken.
 
     A document cut by the budget keeps its first words, a blank between them; its ``n_chars``, if any, follows.
-    Rows that share an id are all taken as often as the one of which most is taken.
+    ``id_col`` is the one that the plan was made with; a row with null there is not taken. Rows that
+    share an id are all taken as often as the one of which most is taken.
     """
     most = F.max(F.struct(F.col("taken").alias("_taken"), F.col("size").alias("_size"))).alias("_most")
     taken = plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(most).select("_id", "_most.*")
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rows = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    rows = docs.join(taken, F.col(id_col) == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     rows = rows.withColumn("_cut", left < F.col("_size")).withColumn("text", F.when(F.col("_cut"), F.array_join(F.slice(words_of(F.col("text")), F.lit(1), F.greatest(left, F.lit(0)).cast("int")), " ")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,11 @@ from crashsift.session import spread
 SLICE_BYTES = 2 << 20
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key for each row, with or without an id; only rows with equal id and text share one."""
+    return F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
     """(start, length) of consecutive rows whose texts make up about ``SLICE_BYTES``."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)

@@ -30,6 +30,7 @@ def test_stages_keep_what_they_should(spark, docs):
     assert set(ids(docs.collect())) - set(ids(known.collect())) == {103, 104, 105}
     single = pipeline.one_of_each_group(spark, known, "").cache()
     assert ids(single.collect()) == [*range(40), 102, 106]
+    assert single.where("doc_id is null").count() == 1
     clean = pipeline.without_personal_data(spark, single, "").collect()
     before = {r.doc_id: r.text for r in single.collect()}
     assert {r.doc_id for r in clean if r.text != before[r.doc_id]} == {102}
@@ -37,9 +38,23 @@ def test_stages_keep_what_they_should(spark, docs):
     assert known.columns == single.columns == docs.columns
 
 
+def test_rows_without_an_id_are_grouped_and_mixed_like_others(spark):
+    """Made-up texts, a third of them without an id, and three copies of one that never has an id."""
+    draw = random.Random(9)
+    text = lambda: " ".join(f"w{draw.randrange(10_000)}" for _ in range(50))
+    rows = [(i if i % 3 else None, text()) for i in range(30)]
+    rows += [(None, "only here " * 20)] * 3 + [(None, rows[1][1])]
+    docs = spark.createDataFrame([(i, t, "en", "one source", len(t), 1) for i, t in rows], COLUMNS)
+    single = pipeline.one_of_each_group(spark, docs, "").cache()
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(((r.doc_id, r.text) for r in single.collect()), key=key) == sorted(rows[:31], key=key)
+    mixed = pipeline.mixed_sources(spark, single, "").collect()
+    assert sorted(r.text for r in mixed) == sorted(r[1] for r in rows[:31])
+
+
 def test_whole_run(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in packed} <= {*range(40), 102, 106} and sum(r.length for r in packed) > 0
+    assert {r.doc_id for r in packed} <= {None, *range(40), 102, 106} and sum(r.length for r in packed) > 0
     docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert pipeline.run(spark, f"{tmp_path}/none").count() == 0
