@@ -15,14 +15,13 @@ from crashsift.llm.queries import SOURCE_WEIGHTS, SURROGATE_KEY
 from crashsift.llm.texts import row_key
 from crashsift.session import fresh_folder
 
-#: A document whose main language has a smaller share is no text in one language.
-MAIN_LANGUAGE_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written mainly in one of the languages that the labels name."""
-    judged = language.identify_languages(docs, language.fit_languages(docs))
-    return judged.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MAIN_LANGUAGE_SHARE)).select("row.*")
+    """Keep documents written in one or several of the languages that the labels name; without labels, all that have letters."""
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify_languages(docs, model).where(F.col("found.lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

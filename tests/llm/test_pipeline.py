@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -38,6 +39,17 @@ def test_stages_keep_what_they_should(spark, docs):
     assert known.columns == single.columns == docs.columns
 
 
+def test_texts_in_several_languages_or_without_labels_stay(spark):
+    """Made-up words in three invented languages."""
+    words = {"aa": "bano kiru tamo selu", "bb": "schtrag wolpf krunz blecht", "cc": "ýxeq ñuvaj qyxi vajñe"}
+    rows = [(i, f"{text} " * 30, lang, "s", 1, 1) for i, (lang, text) in enumerate(words.items())]
+    rows += [(3, " ".join(f"{text} " * 30 for text in words.values()), None, "s", 1, 1), (4, "12 34 !?", None, "s", 1, 1), (5, None, None, "s", 1, 1)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    kept = lambda rows: sorted(r.doc_id for r in pipeline.known_language(spark, rows, "").collect())
+    assert kept(docs) == [0, 1, 2, 3]
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [0, 1, 2, 3]
+
+
 def test_rows_without_an_id_are_grouped_and_mixed_like_others(spark):
     """Made-up texts, a third of them without an id, and three copies of one that never has an id."""
     draw = random.Random(9)
