@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each takes a session and a folder of tables and returns a DataFrame.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding)
-and ``pages`` (page_id, url) as Parquet. Every job reads its whole table.
+The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``embeddings``
+(vec_id, embedding) and ``pages`` (page_id, url) as Parquet. Every job reads its whole table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.llm import language, mixing, packing, quality, repeats, simhash, surrogates, token_counts, url_filter, vector_search
+from crashsift.llm import importance, language, minhash, mixing, packing, quality, repeats, simhash, surrogates, token_counts, url_filter, vector_search
 from crashsift.llm.quality import words_of
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -86,3 +86,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out(F.col("doc_id"))))
     judged = language.identify_languages(docs.select("doc_id", "text"), model)
     return judged.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "found.*")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One document in twenty, drawn so that the words of the sample are like those of the benchmark; all documents with weight and score."""
+    ranks = importance.importance_ranks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents share most of their four-word shingles, and the one of each group to keep."""
+    return minhash.near_duplicates(table(spark, sf_dir, "documents"))
