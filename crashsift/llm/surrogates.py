@@ -72,6 +72,7 @@ def _any_of(words: list[str]) -> str:
 
 
 ALL_TITLES = MALE_TITLES + FEMALE_TITLES + OTHER_TITLES
+#: Parts that may repeat without limit never give back what they took (*+ and ++): Java would need stack for each repetition.
 SPACE = r"[ \u00A0\u202F\n]"
 TITLE = rf"(?:(?:{_any_of([t for t in ALL_TITLES if t in SHORT_TITLES])}\.?|M\.|{_any_of([t for t in ALL_TITLES if t not in SHORT_TITLES])}){SPACE})"
 #: Degrees between a title and a name.
@@ -80,13 +81,13 @@ DEGREE = rf"(?:(?:med|phil|jur|rer|nat|pol|oec|habil|Ing|h|c)\. ?)"
 NO_NAME = "(?:The|An?|And|But|In|On|At|He|She|It|We|They|This|That|Der|Die|Das|Er|Sie|Es|Wir|Ich|Und|Im|Am|Les?|La|Ils?|Elles?|Une?|Et|El|L[ao]s|Una|En|Y)"
 WORD = rf"(?!{NO_NAME}(?!\p{{L}}))\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+"
 PARTICLE = rf"(?:(?:[Vv][ao]n|[Vv]om|zur?|[Dd](?:e[lrns]?|ella|[aiou])|[Ll][ae]|[Tt]e[nr]){SPACE})"
-SURNAME = rf"{PARTICLE}{{0,3}}{WORD}(?:-{WORD})*"
+SURNAME = rf"{PARTICLE}{{0,3}}{WORD}(?:-{WORD})*+"
 GIVEN = rf"{_any_of(MEN + WOMEN)}(?!\p{{L}})(?:-{WORD})?"
-INITIALS = rf"(?:\p{{Lu}}\.{SPACE}?)*"
+INITIALS = rf"(?:\p{{Lu}}\.{SPACE}?)*+"
 #: Known given names and a surname; after a title also one or two other names.
-FULL_NAME = rf"{GIVEN}{SPACE}(?:{GIVEN}{SPACE})*{INITIALS}{SURNAME}"
-PERSON = rf"(?<![\p{{L}}\d])(?=\p{{Lu}})(?:{TITLE}+{DEGREE}*{INITIALS}(?:{FULL_NAME}|{SURNAME}(?:{SPACE}{INITIALS}{SURNAME})?)|{FULL_NAME})"
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+FULL_NAME = rf"{GIVEN}{SPACE}(?:{GIVEN}{SPACE}(?={INITIALS}{PARTICLE}{{0,3}}{WORD}))*+{INITIALS}{SURNAME}"
+PERSON = rf"(?<![\p{{L}}\d])(?=\p{{Lu}})(?:{TITLE}++{DEGREE}*+{INITIALS}(?:{FULL_NAME}|{SURNAME}(?:{SPACE}{INITIALS}{SURNAME})?)|{FULL_NAME})"
+EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IP = rf"(?<!\.){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
 SECRET = r"(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][0-9A-Za-z_-]{16,})(?![\p{L}\d])"
 HEX = "[0-9a-fA-F]{1,4}"
@@ -158,8 +159,7 @@ def _letters(text: Column, seed: Column, hexadecimal: Column) -> Column:
         F.array(*[F.lit(chr(ord(first) + i)) for i in range(count)]), _draw(seed, at, count)
     )
 
-    def new(c: Column, i: Column) -> Column:
-        at = F.length(F.regexp_replace(F.substring(text, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+    def new(c: Column, at: Column) -> Column:
         return (
             F.when(c.rlike(r"\d"), _draw(seed, at, 10).cast("string"))
             .when(hexadecimal & c.rlike("[a-f]"), letter("a", 6, at))
@@ -171,7 +171,8 @@ def _letters(text: Column, seed: Column, hexadecimal: Column) -> Column:
             .otherwise(c)
         )
 
-    return F.array_join(F.transform(F.split(text, ""), new), "")
+    replaced = F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), ""), new)
+    return F.array_join(F.zip_with(F.split(text, r"[\p{L}\p{N}]", -1), replaced, lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))), "")
 
 
 def _name(entity: Column, seed: Column, draw: Column, kind: Column) -> Column:
@@ -211,21 +212,26 @@ def surrogate(entity: Column, kind: Column, form: Column, draw: Column, key: str
 
 
 def _names(text: Column) -> Column:
-    """(word, form, kind) of each word in the names of persons."""
+    """(word, form, kind) of each different word in the names of persons."""
 
     def words(person: Column) -> Column:
-        name = F.regexp_replace(person, rf"^{TITLE}*{DEGREE}*{INITIALS}", "")
-        ends_in_a = lambda w: F.when(w.rlike("[aаяαά]$"), "woman").otherwise("man")
-        given = lambda w: F.when(person.rlike(rf"^{_any_of(FEMALE_TITLES)}\b"), "woman").when(person.rlike(rf"^(?:M\.|{_any_of(MALE_TITLES)}\b)"), "man").otherwise(ends_in_a(w))
-        kind = lambda w, i, name: (
-            F.when(w.isin(MEN), "man").when(w.isin(WOMEN), "woman")
-            .when((i == 0) & name.rlike(rf"^{WORD}{SPACE}"), given(w)).otherwise("surname")
-        )
-        return let(name, lambda n: F.transform(
-            F.regexp_extract_all(n, F.lit(WORD), F.lit(0)), lambda w, i: F.struct(w.alias("word"), F.lower(w).alias("form"), kind(w, i, n).alias("kind"))
-        ))
+        name = F.regexp_replace(person, rf"^{TITLE}*+{DEGREE}*+{INITIALS}", "")
+        titled = F.when(person.rlike(rf"^{_any_of(FEMALE_TITLES)}\b"), "woman").when(person.rlike(rf"^(?:M\.|{_any_of(MALE_TITLES)}\b)"), "man")
+
+        def kinds(own: Column) -> Column:
+            ends_in_a = lambda w: F.when(w.rlike("[aaяαά]$"), "woman").otherwise("man")
+            kind = lambda w, i: (
+                F.when(w.isin(MEN), "man").when(w.isin(WOMEN), "woman")
+                .when((i == 0) & own["several"], F.coalesce(own["titled"], ends_in_a(w))).otherwise("surname")
+            )
+            return F.transform(F.regexp_extract_all(own["name"], F.lit(WORD), F.lit(0)), lambda w, i: F.concat_ws("\n", w, kind(w, i)))
+
+        return let(let(name, lambda n: F.struct(n.alias("name"), titled.alias("titled"), n.rlike(rf"^{WORD}{SPACE}").alias("several"))), kinds)
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), words))
+    # as strings, equal words are dropped in one pass
+    every = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), words)))
+    part = lambda entry, i: F.get(F.split(entry, "\n"), F.lit(i))
+    return F.transform(every, lambda entry: F.struct(part(entry, 0).alias("word"), F.lower(part(entry, 0)).alias("form"), part(entry, 1).alias("kind")))
 
 
 def _pattern(names: Column) -> Column:
@@ -240,12 +246,12 @@ def _with_entities(text: Column, body: Callable[[Column, Column], Column]) -> Co
     """``body`` of the pattern for a text and the (entity, kind, form) that it finds there, in order."""
 
     def found(names: Column, pattern: Column) -> Column:
-        def known(entity: Column) -> Column:
-            at = F.array_position(names.getField("form"), F.lower(entity)).cast("int")
+        def known(forms: Column, entity: Column) -> Column:
+            at = F.array_position(forms, F.lower(entity)).cast("int")
             other = lambda kind: F.struct(entity.alias("entity"), kind.alias("kind"), same_form(entity, kind).alias("form"))
             return let(at, lambda i: let(F.when(i > 0, F.get(names, i - 1).getField("kind")).otherwise(kind_of(entity)), other))
 
-        entities = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), known)
+        entities = let(names.getField("form"), lambda forms: F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda entity: known(forms, entity)))
         return F.when((F.size(names) > 0) | text.rlike(HINT), entities).otherwise(F.array().cast("array<struct<entity: string, kind: string, form: string>>"))
 
     return let(_names(text), lambda names: let(_pattern(names), lambda pattern: let(found(names, pattern), lambda entities: body(pattern, entities))))
