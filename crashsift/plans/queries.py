@@ -118,14 +118,12 @@ def staging_round_trip(spark: SparkSession, folder: str, as_of=RUN_TIME) -> Data
     """Write the collected records as JSON lines and read the lines back."""
     records = _collected(spark, folder, as_of)
     staging = fresh_folder(spark, "staging")
-    jsonl.jsonl_write(records, staging)
-    latest = jsonl.latest_collection(spark, staging)
-    if latest is None:
+    if jsonl.jsonl_write(records, staging) is None:
         return spark.createDataFrame(
             [], "line string, ts_text string, level string, source string, event_id bigint, "
             "message string, host string"
         )
-    return jsonl.read_jsonl_lines(spark, latest).drop("malformed")
+    return jsonl.read_jsonl_lines(spark, f"{staging}/*").drop("malformed")
 
 
 def pre_shutdown_template_counts(spark: SparkSession, folder: str, as_of=RUN_TIME) -> DataFrame:
@@ -272,8 +270,7 @@ def anomaly_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the anomaly deliveries to a new anomaly store and read the store back."""
     deliveries = _read(spark, folder, "anomaly_runs")
     target = fresh_folder(spark, "anomaly-store")
-    if not store.anomaly_write(deliveries, target):
-        return spark.createDataFrame([], schemas.ANOMALY_RECORDS)
+    store.anomaly_write(deliveries, target)
     return store.anomaly_store_scan(spark, target)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -91,6 +92,28 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder.rstrip('/')}/{name}" for name in names]
 
 
+def publish(spark: SparkSession, written: str, target: str, replaced: Callable[[str], bool]) -> None:
+    """Move the folders under ``written`` to ``target``, in the place of those there whose names ``replaced`` picks.
+
+    Nothing is deleted: what was there moves to ``target/_replaced``, which readers skip, as they skip every name that
+    begins with an underscore. Only names change, on the driver; a broken move is completed by writing again.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, folder: str) -> None:
+        fs.mkdirs(path(folder))
+        if not fs.rename(path(source), path(folder, source.rsplit("/", 1)[1])):
+            raise OSError(f"could not move {source} to {folder}")
+
+    aside = f"{target.rstrip('/')}/_replaced/{uuid.uuid4().hex}"
+    for old in subfolders(spark, target):
+        if replaced(old.rsplit("/", 1)[1]):
+            move(old, aside)
+    for new in subfolders(spark, written):
+        move(new, target.rstrip("/"))
+
+
 def spread(df):
     """Spread rows over all cores before CPU-heavy per-row work, if the input has too few splits.
 

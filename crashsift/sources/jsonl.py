@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from crashsift import schemas
 from crashsift.functions.text import has_visible_text
-from crashsift.session import spread, subfolders
+from crashsift.session import publish, spread
 
 # Strict JSON: no single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -111,34 +111,27 @@ RECORDS_PER_FILE = 5000
 
 
 def jsonl_write(records: DataFrame, folder: str) -> str | None:
-    """Write the records as a new collection of UTF-8 JSON lines under ``folder``.
-
-    Each call writes a new subfolder, ``collection-<time>-<id>``, one JSON
-    object per line and at most ``RECORDS_PER_FILE`` lines per file; the newest
-    collection replaces earlier ones for readers (``latest_collection``).
-    Earlier collections are left in place, never deleted, and a streaming
-    ingest watching ``folder`` sees every collection as new files. Nothing is
-    written when there are no records. Returns the new subfolder, or None.
+    """Replace the collection in ``folder`` with the records, as UTF-8 JSON lines.
+
+    The lines lie in a new subfolder, ``collection-<time>-<id>``, one JSON object per line and at
+    most ``RECORDS_PER_FILE`` lines per file. So a plain read of ``folder`` finds these records only,
+    and a stream that watches it sees new files. Nothing is written, and nothing
+    replaced, when there are no records. Returns the new subfolder, or None.
     """
     shaped = log_record_json(records)
     if shaped.isEmpty():
         return None
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{folder.rstrip('/')}/collection-{stamp}-{uuid.uuid4().hex[:8]}"
+    name = f"collection-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    written = f"{folder.rstrip('/')}/_written/{uuid.uuid4().hex}"
     (
         shaped.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .json(target)
+        .json(f"{written}/{name}")
     )
-    return target
-
-
-def latest_collection(spark, folder: str) -> str | None:
-    """The newest collection subfolder written by ``jsonl_write``, or None."""
-    collections = [f for f in subfolders(spark, folder) if f.rsplit("/", 1)[1].startswith("collection-")]
-    return collections[-1] if collections else None
+    publish(records.sparkSession, written, folder, lambda earlier: earlier.startswith("collection-"))
+    return f"{folder.rstrip('/')}/{name}"
 
 
 def read_jsonl_lines(spark, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The append-only stores: anomaly deliveries and staging collections."""
+"""What the anomaly store and the staging folder replace."""
 
 import datetime as dt
 import os
@@ -16,41 +16,44 @@ def _row(run, log, at, score=-0.1):
     return (run, log, dt.datetime(2026, 2, 1), "ERROR", "m", "s", "h", score, 0, True, at)
 
 
-def _files(folder):
-    return sorted(os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs)
+def _stored(spark, target):
+    """What a plain reader of the folder finds."""
+    return sorted((r.run_id, r.log_id, r.cluster_id) for r in spark.read.parquet(target).collect())
 
 
-def test_latest_delivery_wins_and_replays_write_nothing(spark):
+def test_a_replay_leaves_exactly_its_rows(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="anomaly-store-"), "store")
-    t1, t2 = dt.datetime(2026, 2, 4, 11, 0), dt.datetime(2026, 2, 4, 12, 0)
-    first = _records(spark, [_row("a", "x", t1), _row("a", "y", t1), _row("b", "x", t1)])
-    assert store.anomaly_write(first, target)
-    replay = _records(spark, [_row("a", "y", t2, -0.5)])
-    assert store.anomaly_write(replay, target)
-    current = {(r.run_id, r.log_id, r.anomaly_score) for r in store.anomaly_store_scan(spark, target).collect()}
-    assert current == {("a", "y", -0.5), ("b", "x", -0.1)}
-    before = _files(target)
-    assert not store.anomaly_write(replay, target)
-    assert _files(target) == before
-    empty = _records(spark, [])
-    assert not store.anomaly_write(empty, target)
-
-
-def test_collections_are_new_subfolders(spark):
+    at, later = dt.datetime(2026, 2, 4, 11, 0), dt.datetime(2026, 2, 4, 12, 0)
+    row = lambda run, log, cluster, when=at: (*_row(run, log, when)[:8], cluster, True, when)
+    assert store.anomaly_store_scan(spark, target).count() == 0
+    assert store.anomaly_write(_records(spark, [row("r 1/x", "a", 0), row("r 1/x", "b", 0), row("s", "a", 1), row("s", "c", 1, later)]), target)
+    assert _stored(spark, target) == [("r 1/x", "a", 0), ("r 1/x", "b", 0), ("s", "c", 1)]
+    replay = _records(spark, [row("r 1/x", "a", 7), row("r 1/x", "c", 7)])  # written at the same time as before
+    for _ in range(2):
+        assert store.anomaly_write(replay, target)
+        assert _stored(spark, target) == [("r 1/x", "a", 7), ("r 1/x", "c", 7), ("s", "c", 1)]
+        assert sorted(store.anomaly_store_scan(spark, target).collect())[:2] == sorted(replay.collect())
+    assert not store.anomaly_write(_records(spark, []), target)
+    assert len(_stored(spark, target)) == 3
+
+
+def test_a_collection_replaces_the_one_before(spark):
     staging = tempfile.mkdtemp(prefix="staging-")
-    rows = spark.createDataFrame(
-        # made-up event for the test
-        [("h", "System", 1, dt.datetime(2026, 2, 1, 10, 0), "ERROR", "windows/System", 41, "café é")],
-        "host string, channel string, record_no bigint, ts timestamp, level string, source string, "
-        "event_id bigint, message string",
-    )
-    first = jsonl.jsonl_write(rows, staging)
-    second = jsonl.jsonl_write(rows, staging)
-    assert first != second and jsonl.latest_collection(spark, staging) == second
-    assert os.path.isdir(first)
-    back = jsonl.read_jsonl_lines(spark, second).collect()
+    # made-up events for the test
+    schema = "host string, channel string, record_no bigint, ts timestamp, level string, source string, event_id bigint, message string"
+    event = lambda message: spark.createDataFrame([("h", "System", 1, dt.datetime(2026, 2, 1, 10, 0), "ERROR", "windows/System", 41, message)], schema)
+    seen = []
+    for message in ("first", "café é"):
+        folder = jsonl.jsonl_write(event(message), staging)
+        assert [r.message for r in spark.read.option("recursiveFileLookup", "true").json(staging).collect()] == [message]
+        stream = spark.readStream.option("recursiveFileLookup", "true").text(staging)
+        query = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(r.value for r in batch.collect()))
+        query.option("checkpointLocation", f"{staging}-checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == 2 and "café é" in seen[1]
+    back = jsonl.read_jsonl_lines(spark, folder).collect()
     assert [(r.ts_text, r.message, r.event_id) for r in back] == [("2026-02-01T10:00:00", "café é", 41)]
-    assert jsonl.jsonl_write(rows.where("false"), staging) is None
+    assert jsonl.jsonl_write(event("").where("false"), staging) is None
+    assert spark.read.option("recursiveFileLookup", "true").json(staging).count() == 1
 
 
 def test_broken_delivery_is_completed_by_a_retry(spark):
