@@ -21,10 +21,10 @@ from crashsift.functions import events as ev
 from crashsift.functions import text as tx
 from crashsift.functions.timestamps import timestamp_or_default
 from crashsift.operators import batch as batch_ops
-from crashsift.operators import collect, enrich, features, forest, history
+from crashsift.operators import bursts, collect, crashes, enrich, features, forest, history, mining, sessions, thresholds
 from crashsift.plans import analysis, ingest, scoring
 from crashsift.plans.hosts import host_root_cause
-from crashsift.session import checkpoint_root, fresh_folder, use_utc, utc_instant
+from crashsift.session import checkpoint_root, fresh_folder, spread, use_utc, utc_instant
 from crashsift.sources import jsonl, payloads, store, tables
 from crashsift.sources.staging import read_staged_files
 
@@ -501,3 +501,50 @@ def new_log_scores(spark: SparkSession, folder: str, since=NEW_LOGS_FROM) -> Dat
     is_new = F.col("ts") >= utc_instant(since)
     scoring.save_model(spark, scoring.fit_model(logs.where(~is_new)), model)
     return scoring.score_logs(logs.where(is_new), scoring.load_model(spark, model))
+
+
+def boot_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every event with the boot session it belongs to, and sum up each session."""
+    target = fresh_folder(spark, "event-sessions")
+    sessions.event_sessions(_read(spark, folder, "raw_events")).write.parquet(target)
+    return sessions.boot_sessions(spark.read.parquet(target))
+
+
+def similar_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every crash the earlier one, on any host, that had the most alike troubles before it."""
+    return crashes.similar_crashes(_read(spark, folder, "raw_events"))
+
+
+def failure_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Message templates by how much of the troubles before crashes leads back to them."""
+    return crashes.failure_origins(_read(spark, folder, "raw_events"))
+
+
+def event_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every host and message template the hours in which it flared up, if it did."""
+    checkpoint_root(spark)
+    events = spread(tables.channel_union(_read(spark, folder, "raw_events")))
+    message = ev.event_message("formatted_message", "string_inserts", "event_id")
+    return bursts.event_bursts(events.select("host", tx.normalize_message(message).alias("clean_message"), F.col("time_generated").alias("ts")), ["host", "clean_message"])
+
+
+def learnt_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Templates learnt from the stored logs, with their reach."""
+    return mining.mine_templates(_batch(spark, folder))
+
+
+def explained_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """What each term does to set an anomalous message template of the store apart."""
+    batch, vectors = _vectors(spark, folder)
+    found = analysis.detect(batch, vectors)
+    flagged = found.templates.where("anomaly = 1").select("clean_message", "features", "raw_score")
+    if found.forest is None:
+        return flagged.selectExpr("clean_message", "string(null) term", "double(null) contribution", "raw_score")
+    return forest.explain_scores(flagged, found.forest, list(vectors.model.terms))
+
+
+def period_score_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each day's anomaly scores, and read the alert threshold of every range of days from these."""
+    target = fresh_folder(spark, "score-summaries")
+    thresholds.daily_score_summaries(store.latest_deliveries(_read(spark, folder, "anomaly_runs"))).write.parquet(target)
+    return thresholds.period_score_thresholds(spark.read.parquet(target))
