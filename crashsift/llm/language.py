@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from crashsift.llm.texts import distinct_words, map_texts, split_words, sum_by_text, text_slices
+from crashsift.session import checkpoint_root
 
 SAMPLE_PER_LANGUAGE = 500
-#: More than there are written languages; the most frequent ones are learnt if labels name more.
-MAX_LANGUAGES = 10_000
+#: Up to so many languages their sizes are broadcast; more are joined by a shuffle.
+BROADCAST_LANGUAGES = 10_000
 #: Log-likelihood that each further language must gain, times the logarithm of the number of words.
 PENALTY = 6.0
 ROUNDS = 8
@@ -158,16 +159,17 @@ def fit_languages(
     lang_col: str = "lang",
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn letter sequences from about ``sample_per_language`` texts a language, chosen by hash of their id.
+    """Learn letter sequences from about ``sample_per_language`` texts a language, chosen by hash of id and text.
 
     Rows without a language are left out. What comes to the driver is a count for each language and
     sequence of the sample, so a language with few or short texts keeps all of its own.
     """
+    checkpoint_root(labelled.sparkSession)
     known = labelled.select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw")
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw")
     ).where(F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES)
-    drawn = known.join(F.broadcast(sizes), "lang").where(
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).checkpoint(eager=True)
+    drawn = known.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_LANGUAGES else sizes, "lang").where(
         F.pmod("draw", F.lit(1_000_003)) * F.col("docs") < F.lit(1_000_003) * F.lit(sample_per_language)
     )
 

@@ -15,7 +15,7 @@ without any words every target is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.llm.quality import words_of
@@ -99,24 +99,25 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id"
 
 def mix(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """The mixed corpus; rows without an id take part like all others."""
-    keyed = docs.withColumn("_row", row_key())
-    return apply_mix(keyed, plan_mix(keyed, weights, id_col="_row"), id_col="_row").drop("_row")
+    plan = plan_mix(docs.select(row_key().alias("doc_id"), "text", "source"), weights)
+    return apply_mix(docs, plan, row_key())
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def apply_mix(docs: DataFrame, plan: DataFrame, id_col: str | Column = "doc_id") -> DataFrame:
     """The mixed corpus, in the columns of ``docs``: one row for each time a document is taken.
 
     A document cut by the budget keeps its first words, a blank between them; its ``n_chars``, if any, follows.
-    ``id_col`` is the one that the plan was made with; a row with null there is not taken. Rows that
-    share an id are all taken as often as the one of which most is taken.
+    ``id_col`` is what the plan was made with; a row with null there is not taken. Rows that
+    share an id are all taken as often as the one of which most is taken. Input columns may have any names.
     """
-    most = F.max(F.struct(F.col("taken").alias("_taken"), F.col("size").alias("_size"))).alias("_most")
-    taken = plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(most).select("_id", "_most.*")
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rows = docs.join(taken, F.col(id_col) == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    rows = rows.withColumn("_cut", left < F.col("_size")).withColumn("text", F.when(F.col("_cut"), F.array_join(F.slice(words_of(F.col("text")), F.lit(1), F.greatest(left, F.lit(0)).cast("int")), " ")).otherwise(F.col("text")))
+    most = F.max(F.struct("taken", "size")).alias("most")
+    taken = plan.where("taken > 0").groupBy("doc_id").agg(most).select("doc_id", "most.*")
+    rows = docs.select((F.col(id_col) if isinstance(id_col, str) else id_col).alias("doc_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    start = F.array_join(F.slice(words_of(F.col("row.text")), F.lit(1), F.greatest(F.col("left"), F.lit(0)).cast("int")), " ")
+    rows = rows.withColumn("left", left).withColumn("cut", F.when(F.col("left") < F.col("size"), start))
+    changed = {"text": F.coalesce("cut", "row.text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
-
+        changed["n_chars"] = F.coalesce(F.length("cut"), F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE_LENGTHS = (256, 512, 1024, 2048, 4096)
-CHUNK = 50_000
+#: Pieces packed together, fewer if what they carry takes more than so many bytes.
+CHUNK, CHUNK_BYTES = 50_000, 128 << 20
 
 
 def best_fit(lengths: list[int], permitted: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
@@ -72,7 +73,7 @@ def best_fit(lengths: list[int], permitted: tuple[int, ...]) -> tuple[list[int],
 def pack_sequences(docs: DataFrame, length_col: str, id_col: str = "doc_id", permitted: tuple[int, ...] = SEQUENCE_LENGTHS) -> DataFrame:
     """(doc_id, start, length, sequence_id, sequence_length, offset), a row for each piece of each document.
 
-    ``start`` is the piece's place in its document and ``offset`` that in its sequence, in the unit of ``length_col``.
+    ``id_col`` may be a struct of all that its rows should carry along. ``start`` is the piece's place in its document and ``offset`` that in its sequence, in the unit of ``length_col``.
     """
     largest, total = F.lit(max(permitted)), F.coalesce(F.col(length_col), F.lit(0)).cast("bigint")
     pieces = docs.select(F.col(id_col).alias("doc_id"), total.alias("_total")).select(
@@ -96,7 +97,7 @@ def pack_sequences(docs: DataFrame, length_col: str, id_col: str = "doc_id", per
         for batch in batches:
             if batch.num_rows:
                 held.append(batch)
-            if sum(b.num_rows for b in held) >= CHUNK:
+            if sum(b.num_rows for b in held) >= CHUNK or sum(b.nbytes for b in held) >= CHUNK_BYTES:
                 yield from packed()
         if held:
             yield from packed()

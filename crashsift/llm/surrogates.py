@@ -293,13 +293,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     )
     redrawn = settle_draws(known, key)
 
-    def rewrite(draw_of) -> Column:
+    def rewrite(text: Column, draw_of) -> Column:
         new = lambda e: surrogate(e.getField("entity"), e.getField("kind"), e.getField("form"), draw_of(e.getField("kind"), e.getField("form")), key)
         joined = lambda pattern, e: F.array_join(F.zip_with(F.split(text, pattern, -1), F.transform(e, new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
         return _with_entities(text, lambda pattern, e: F.when(F.size(e) > 0, joined(pattern, e)).otherwise(text))
 
     if redrawn.isEmpty():
-        return spread(docs).withColumn(text_col, rewrite(lambda kind, form: F.lit(0)))
+        return spread(docs).withColumn(text_col, rewrite(text, lambda kind, form: F.lit(0)))
     name = lambda kind, form: F.concat(kind, F.lit(" "), form)
     touched = (
         docs.select(F.xxhash64(text).alias("_key"), F.explode(found(text)).alias("e"))
@@ -309,5 +309,6 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .groupBy("_key")
         .agg(F.map_from_entries(F.collect_list(F.struct(name(F.col("kind"), F.col("form")), "draw"))).alias("_draws"))
     )
-    joined = docs.withColumn("_key", F.xxhash64(text)).join(touched, "_key", "left")
-    return joined.withColumn(text_col, rewrite(lambda kind, form: F.coalesce(F.try_element_at("_draws", name(kind, form)), F.lit(0)))).select(docs.columns)
+    whole = docs.select(F.xxhash64(text).alias("_key"), text.alias("_text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")).join(touched, "_key", "left")
+    new = rewrite(F.col("_text"), lambda kind, form: F.coalesce(F.try_element_at("_draws", name(kind, form)), F.lit(0)))
+    return whole.select(*[(new if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])

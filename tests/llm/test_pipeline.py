@@ -64,6 +64,26 @@ def test_rows_without_an_id_are_grouped_and_mixed_like_others(spark):
     assert sorted(r.text for r in mixed) == sorted(r[1] for r in rows[:31])
 
 
+def test_sequences_hold_the_text_of_all_documents(spark, docs):
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    pieces = pipeline.packed_sequences(spark, rows, "").collect()
+    words = lambda text: (text or "").split()
+    sequences, texts = {}, {}
+    for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset, p.length)):
+        assert len(sequences.setdefault(piece.sequence_id, [])) == piece.offset and piece.length == len(words(piece.text))
+        sequences[piece.sequence_id] += words(piece.text)
+        assert len(sequences[piece.sequence_id]) <= piece.sequence_length
+    for piece in sorted(pieces, key=lambda p: p.start):
+        texts[piece.doc_id] = texts.get(piece.doc_id, []) + words(piece.text)
+    assert texts == {r.doc_id: words(r.text) for r in rows.collect()}
+
+
+def test_mixing_leaves_columns_of_any_name_alone(spark, docs):
+    named = docs.withColumnsRenamed({"row": "_row"}).withColumns({"_id": F.lit(1), "taken": F.lit(2), "size": F.lit(3), "cut": F.lit(4)})
+    mixed = pipeline.mixed_sources(spark, named, "")
+    assert mixed.columns == named.columns and mixed.select("_row", "_id", "taken", "size", "cut").distinct().collect() == [(1, 1, 2, 3, 4)]
+
+
 def test_whole_run(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = pipeline.run(spark, str(tmp_path)).collect()
