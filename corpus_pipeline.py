@@ -54,8 +54,19 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
-    return packing.pack_sequences(docs.select("doc_id", F.size(words_of(F.col("text"))).alias("n_words")), "n_words")
+    """Lay the documents out in training sequences: (doc_id, start, length, sequence_id, sequence_length, offset, text).
+
+    A row is a piece of a document with its own text, so the rows of a sequence, in order of ``offset``, are its
+    contents. Documents longer than the longest sequence are cut; lengths and places are in words.
+    """
+    longest = F.lit(max(packing.SEQUENCE_LENGTHS))
+    words = docs.select("doc_id", "text", words_of(F.col("text")).alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), longest)
+    own = F.when(F.size("words") <= longest, F.col("text")).otherwise(F.array_join(F.slice("words", F.col("start") + 1, longest), " "))
+    length = F.least(longest, F.size("words") - F.col("start"))
+    pieces = words.withColumn("start", F.explode(starts)).select(F.struct("doc_id", F.col("start").cast("bigint").alias("start"), own.alias("text")).alias("piece"), length.alias("length"))
+    packed = packing.pack_sequences(pieces, "length", id_col="piece")
+    return packed.select("doc_id.doc_id", "doc_id.start", "length", "sequence_id", "sequence_length", "offset", "doc_id.text")
 
 
 STAGES = [
