@@ -7,8 +7,9 @@ that may hold the nearest vectors and goes on outwards. It stops when the triang
 leaves every remaining annulus further away than the k-th best vector found.
 
 Pivots come from a sample of ``SAMPLE`` vectors. The sample also gives every query a first
-bound, which all tasks start from. Queries travel in blocks of ``QUERY_BLOCK``, each against the whole index.
-Scores are exact integers; rounding only widens the bounds.
+bound, which all tasks start from. The index is cut into parts of about ``INDEX_ROWS`` vectors.
+Every part meets the queries as a stream of rows, ``QUERY_BLOCK`` at a time, so neither the driver nor a
+task ever holds all of them. Scores are exact integers; rounding only widens the bounds.
 
 Defined results: a vector that is null or has a null or non-finite component takes no part;
 vectors of unequal length are filled up with zeros; equal scores go to the smaller id; rows that repeat an id are
@@ -18,7 +19,6 @@ candidates each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from crashsift.session import checkpoint_root, spread
 SCALE = 1024
 PIVOTS = 64
 SAMPLE = 4096
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 2048
 ANNULUS = 512
 INDEX_ROWS = 20_000
 RESULT = "query_id bigint, vec_id bigint, score bigint"
@@ -76,18 +76,22 @@ def _merge(best: tuple[np.ndarray, np.ndarray], scores: np.ndarray, ids: np.ndar
 NONE = np.iinfo(np.int64).min + 1
 
 
+def reached_by_sample(ids: np.ndarray, vectors: np.ndarray, sample: tuple[np.ndarray, np.ndarray], k: int) -> np.ndarray:
+    """For each query, a score that k vectors of the sample reach; ``NONE`` if there are too few."""
+    scores = _scores(vectors, sample[1])
+    scores[ids[:, None] == sample[0]] = NONE
+    return np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), NONE)
+
+
 class QueryBlock:
     """Some queries with their distances to the pivots and, for each, a score that k vectors reach."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, sample: tuple[np.ndarray, np.ndarray], pivots: np.ndarray, top: float, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, reached: np.ndarray, pivots: np.ndarray, top: float, k: int):
+        self.ids, self.vectors, self.reached, self.k = ids, vectors, reached, k
         self.squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.top = top
         plain = np.column_stack([vectors, np.zeros(len(vectors))])
         self.to_pivots = np.sqrt(np.maximum(self.squares[:, None] + (pivots**2).sum(1) - 2 * plain @ pivots.T, 0))
-        scores = _scores(vectors, sample[1])
-        scores[ids[:, None] == sample[0]] = NONE
-        self.reached = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), NONE)
 
     def radius(self, reached: np.ndarray) -> np.ndarray:
         """How far a vector of that score lies from its query."""
@@ -117,6 +121,10 @@ class QueryBlock:
         return best
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, QUERY_BLOCK) for start in range(0, batch.num_rows, QUERY_BLOCK))
+
+
 def choose_pivots(sample: np.ndarray, count: int, top: float) -> np.ndarray:
     """Sampled vectors far from each other: each next one is the furthest from those chosen."""
     squares = (sample.astype(np.float64) ** 2).sum(axis=1)
@@ -151,30 +159,40 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
             cell = away.argmin(axis=1) if len(away) else np.zeros(0, np.int64)
             yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("away", pa.array(away[np.arange(len(cell)), cell]))
 
-    parts = max(spark.sparkContext.defaultParallelism, -(-count // INDEX_ROWS))
     index = (
         rows.mapInArrow(place, "vec_id bigint, v array<bigint>, asks boolean, cell int, away double")
-        .repartitionByRange(parts, "cell", "away", "vec_id")
-        .sortWithinPartitions("cell", "away", "vec_id")
+        .repartitionByRange(max(spark.sparkContext.defaultParallelism, -(-count // INDEX_ROWS)), "cell", "away", "vec_id")
+        .withColumn("part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    asked = index.where("asks").select("vec_id", "v", F.xxhash64("vec_id", F.lit("block")).alias("draw"))
-    blocks = -(-asked.count() // QUERY_BLOCK)
-
-    def found(number: int) -> DataFrame:
-        part = asked.where(F.pmod("draw", F.lit(blocks)) == number).select("vec_id", "v").distinct().toArrow().combine_chunks()
-        lists = part.column("v").combine_chunks()
-        block = spark.sparkContext.broadcast(QueryBlock(part.column("vec_id").to_numpy(), _matrix(lists, width), sample, pivots, top, k))
+    parts = index.agg(F.max("part")).first()[0] + 1
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queries = block.value
-            for batch in batches:
-                if batch.num_rows:
-                    scores, ids = queries.search(*(batch.column(c).to_numpy() for c in ("cell", "away", "vec_id")), _matrix(batch.column("v"), width))
-                    real = scores > NONE
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries.ids, real.sum(axis=1))), pa.array(ids[real]), pa.array(scores[real])], ["query_id", "vec_id", "score"])
-
-        return index.select("cell", "away", "vec_id", "v").mapInArrow(search, RESULT)
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                reached = reached_by_sample(block.column("vec_id").to_numpy(), _matrix(block.column("v"), width), sample, k)
+                yield block.append_column("reached", pa.array(reached, pa.int64()))
 
-    every = reduce(DataFrame.unionByName, [found(i) for i in range(blocks)], spark.createDataFrame([], RESULT))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One part of the index, whose rows come first, against all queries."""
+        kept, part = [], None
+        for batch in batches:
+            own = batch.column("reached").null_count
+            if own:
+                kept.append((*(batch.column(c).slice(0, own).to_numpy() for c in ("cell", "away", "vec_id")), _matrix(batch.column("v").slice(0, own), width)))
+            for block in _blocks(batch.slice(own)) if kept else ():
+                part = part or tuple(np.concatenate(c) for c in zip(*kept, strict=True))
+                queries = QueryBlock(block.column("vec_id").to_numpy(), _matrix(block.column("v"), width), block.column("reached").to_numpy(), pivots, top, k)
+                scores, ids = queries.search(*part)
+                real = scores > NONE
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries.ids, real.sum(axis=1))), pa.array(ids[real]), pa.array(scores[real])], ["query_id", "vec_id", "score"])
+
+    asked = index.where("asks").select("vec_id", "v").distinct().mapInArrow(bound, "vec_id bigint, v array<bigint>, reached bigint")
+    sent = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = (
+        index.drop("asks").unionByName(sent, allowMissingColumns=True)
+        .repartitionById(parts, "part")
+        .sortWithinPartitions(F.col("reached").isNotNull(), "cell", "away", "vec_id")
+    )
+    every = met.select("cell", "away", "vec_id", "v", "reached").mapInArrow(search, RESULT)
     return every.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
