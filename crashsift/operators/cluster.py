@@ -11,6 +11,10 @@ equal vectors, so a template of weight w stands for w points at distance 0.
   distance, so two points within ``eps`` lie in the same or adjacent cells: keys
   are joined on cells (an equi-join, never a cartesian product), pairs too far
   apart in the projection are dropped, and the true distance decides on the rest.
+* Crowds: distinct vectors that lie close to a common centre are all neighbours
+  of each other, so where many meet they are joined as one unit. Units are
+  compared by centre and radius, and member by member only where that leaves
+  open whether they touch and the answer could still change a cluster.
 * Core points: a template is core when its own weight plus its neighbours'
   weights reach ``min_samples``.
 * Clusters: connected components of core templates under the neighbour
@@ -24,10 +28,11 @@ equal vectors, so a template of weight w stands for w points at distance 0.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.operators.ordering import with_global_index
@@ -38,6 +43,11 @@ EPS = 0.8
 MIN_SAMPLES = 2
 # Projections used to cut the vector space into cells for the neighbour join.
 N_PROJECTIONS = 4
+# A crowd's members lie within this share of eps of its centre, so all of them are neighbours.
+CROWD_RADIUS = 1 / 8
+# Crowds are looked for where a cell holds more distinct vectors than this, around so many centres at a time.
+CROWDED = 64
+CROWD_CENTRES = 16
 # Safety bound on connected-component rounds; each round at least halves the work left.
 MAX_COMPONENT_ROUNDS = 64
 
@@ -134,9 +144,14 @@ def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float =
     With ``group`` columns, only points of the same group are paired.
     Output columns: group, src, dst, distance, plus ``<col>_src`` / ``<col>_dst`` for ``extra``.
     """
-    extra = extra or []
-    group = list(group or [])
-    directions = main_directions(points, vec)
+    pairs = _pairs_within(points, key, vec, eps, extra or [], list(group or []), main_directions(points, vec))
+    ends = [f"{c}_{end}" for end in ("src", "dst") for c in extra or []]
+    return pairs.select(*(group or []), "src", "dst", F.sqrt("_d2").alias("distance"), *ends)
+
+
+def _pairs_within(points: DataFrame, key: str, vec: str, eps: float, extra: list[str], group: list[str],
+                  directions: list[list[float]]) -> DataFrame:
+    """The pairs of ``eps_neighbors`` with both vectors and their squared distance ``_d2``."""
     # a little wider than eps, so that rounding can't part two neighbours
     place = F.array(*[_dot(F.col(vec), d) / F.lit(eps * (1 + 1e-9)) for d in directions]).cast("array<double>")
     cells = points.select(*group, key, place.alias("place")).withColumn("cell", F.transform("place", lambda x: F.floor(x)))
@@ -162,13 +177,64 @@ def eps_neighbors(points: DataFrame, key: str, vec: str = "scaled", eps: float =
         .join(end("dst"), [*group, "dst"])
         .withColumn("_d2", squared_distance(F.col("_vsrc"), F.col("_vdst")))
         .where(F.col("_d2") <= F.lit(float(eps) * float(eps)))
-        .select(
-            *group, "src", "dst", F.sqrt("_d2").alias("distance"),
-            *[f"{c}_src" for c in extra], *[f"{c}_dst" for c in extra],
-        )
     )
 
 
+def find_crowds(points: DataFrame, min_samples: int, vec: str, eps: float, group: list[str],
+                directions: list[list[float]], crowded: int = CROWDED) -> DataFrame | None:
+    """(node, centre, away): the points (group, node, weight, vec) that belong to a crowd, or None without any.
+
+    Points of a crowded cell go to the nearest of a few of its points, if that is close enough.
+    This is repeated while it takes in a fair share of those left; the others stay single.
+    """
+    width = eps * CROWD_RADIUS
+    place = F.array(*[F.floor(_dot(F.col(vec), d) / F.lit(width)) for d in directions]).cast("array<bigint>")
+    rest, cell, taken = points.select(*group, "node", "weight", vec, place.alias("cell")), [*group, "cell"], []
+    drawn = Window.partitionBy(*cell).orderBy(F.xxhash64("node"), "node")
+    while True:
+        full = rest.groupBy(*cell).count().where(F.col("count") > crowded)
+        if full.isEmpty():
+            break
+        left = rest.join(full, cell, "left_semi").checkpoint(eager=True)
+        centres = (
+            left.withColumn("_rank", F.row_number().over(drawn)).where(F.col("_rank") <= CROWD_CENTRES)
+            .groupBy(*cell).agg(F.collect_list(F.struct(F.col("node").alias("centre"), F.col(vec).alias("at"))).alias("centres"))
+        )
+        away = F.transform("centres", lambda c: F.struct(F.sqrt(squared_distance(F.col(vec), c["at"])).alias("away"), c["centre"].alias("centre")))
+        near = (
+            left.join(centres, cell).select("node", "weight", F.array_min(away).alias("_nearest"))
+            .select("node", "weight", "_nearest.*").where(F.col("away") <= width).checkpoint(eager=True)
+        )
+        taken.append(near)
+        if near.count() * 10 < left.count():
+            break
+        rest = left.join(near, "node", "left_anti")
+    if not taken:
+        return None
+    every = reduce(DataFrame.unionByName, taken)
+    real = every.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).where((F.col("n") > 1) & (F.col("w") >= min_samples))
+    crowds = every.join(real, "centre", "left_semi").select("node", "centre", "away").checkpoint(eager=True)
+    return None if crowds.isEmpty() else crowds
+
+
+def _touching(pairs: DataFrame, units: DataFrame, members: DataFrame, vec: str, eps: float) -> DataFrame:
+    """(a, b, weight): pairs of units with members within ``eps``, and the weight of those members of b.
+
+    Only members that the other unit's ball can reach are compared.
+    """
+    def facing(own: str, other: str) -> DataFrame:
+        centre = units.select(F.col("node").alias(other), F.col(vec).alias("_at"), "radius")
+        return (
+            pairs.select("a", "b").join(centre, other)
+            .join(members.select(F.col("unit").alias(own), F.col("node").alias(f"_n{own}"), F.col(vec).alias(f"_v{own}"), F.col("weight").alias(f"_w{own}")), own)
+            .where(F.sqrt(squared_distance(F.col(f"_v{own}"), F.col("_at"))) <= (F.col("radius") + eps) * (1 + 1e-9))
+            .drop("_at", "radius")
+        )
+
+    close = facing("a", "b").join(facing("b", "a"), ["a", "b"]).where(squared_distance(F.col("_va"), F.col("_vb")) <= float(eps) * float(eps))
+    return close.select("a", "b", "_nb", "_wb").distinct().groupBy("a", "b").agg(F.sum("_wb").alias("weight"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -235,6 +301,7 @@ def dbscan_templates(
     min_samples: int = MIN_SAMPLES,
     vec: str = "scaled",
     group: list[str] | None = None,
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """Cluster labels for weighted templates (clean_message, weight, first_log_id, first_ts, vec).
 
@@ -256,29 +323,78 @@ def dbscan_templates(
         [*[F.col(g).asc() for g in group], F.col("first_ts").desc(), F.col("first_log_id").asc()],
         "node",
     )
-    pairs = keep(eps_neighbors(indexed, "node", vec, eps, extra=["weight"], group=group))
-    neighbour_weight = (
-        pairs.select(F.col("src").alias("node"), F.col("weight_dst").alias("w"))
-        .unionByName(pairs.select(F.col("dst").alias("node"), F.col("weight_src").alias("w")))
-        .groupBy("node")
-        .agg(F.sum("w").alias("_nw"))
+    directions = main_directions(indexed, vec)
+    crowds = find_crowds(indexed, min_samples, vec, eps, group, directions, crowded)
+    units = indexed.withColumns({"own": F.col("weight"), "radius": F.lit(0.0)})
+    reach = 0.0
+    if crowds is not None:
+        members = indexed.join(crowds, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
+        # a unit goes by its first member, so that clusters keep the order of their first rows
+        sizes = members.groupBy("centre").agg(
+            F.min("node").alias("unit"), F.sum("weight").alias("_all"), F.coalesce(F.max("away"), F.lit(0.0)).alias("radius")
+        )
+        members = members.join(sizes, "centre").checkpoint(eager=True)
+        units = members.where("node = centre").select(
+            *group, F.col("unit").alias("node"), vec, F.col("_all").alias("weight"), F.col("weight").alias("own"), "radius"
+        )
+        reach = 2 * units.agg(F.max("radius")).first()[0]
+    square = float(eps) * float(eps)
+    pairs = keep(
+        _pairs_within(units, "node", vec, eps + reach, ["weight", "own", "radius"], group, directions)
+        .withColumn("near", F.col("_d2") <= square)
+        .where(F.col("near") | (F.sqrt("_d2") <= (F.col("radius_src") + F.col("radius_dst") + eps) * (1 + 1e-9)))
+        .select("src", "dst", "near", F.sqrt("_d2").alias("distance"), *[f"{c}_{end}" for c in ("weight", "own", "radius") for end in ("src", "dst")])
     )
-    nodes = indexed.join(neighbour_weight, "node", "left").withColumn(
-        "core", (F.col("weight") + F.coalesce(F.col("_nw"), F.lit(0))) >= F.lit(min_samples)
-    ).drop("_nw")
+
+    def seen_from(a: str, b: str) -> DataFrame:
+        return pairs.select(F.col(a).alias("a"), F.col(b).alias("b"), "near", "distance", *[F.col(f"{c}_{b}").alias(c) for c in ("weight", "own", "radius")])
+
+    links = seen_from("src", "dst").unionByName(seen_from("dst", "src"))
+
+    def with_core(neighbours: DataFrame) -> DataFrame:
+        total = neighbours.groupBy("a").agg(F.sum("weight").alias("_nw")).withColumnRenamed("a", "node")
+        return units.join(total, "node", "left").withColumn(
+            "core", (F.col("weight") + F.coalesce(F.col("_nw"), F.lit(0))) >= F.lit(min_samples)
+        ).select(*group, "node", vec, "core")
+
+    # of a crowd that may lie partly out of reach only the centre is sure to be a neighbour
+    whole = F.col("distance") + F.col("radius") <= eps * (1 - 1e-9)
+    nodes = with_core(links.where("near").select("a", F.when(whole, F.col("weight")).otherwise(F.col("own")).alias("weight")))
+    near = links.where("near").select("a", "b")
+    if crowds is not None:
+        unsure = links.join(nodes.where("not core").select(F.col("node").alias("a")), "a", "left_semi")
+        exact = _touching(unsure.where("radius > 0"), units, members, vec, eps).checkpoint(eager=True)
+        late = with_core(unsure.where("near and radius = 0").select("a", "weight").unionByName(exact.select("a", "weight")))
+        nodes = nodes.join(late.where("core").select("node", F.lit(True).alias("_late")), "node", "left").withColumn(
+            "core", F.col("core") | F.coalesce("_late", F.lit(False))
+        ).drop("_late").checkpoint(eager=True)
+        near = near.unionByName(exact.select("a", "b")).unionByName(exact.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     core_ids = nodes.where("core").select("node")
-    core_edges = (
-        pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .join(core_ids.withColumnRenamed("node", "a"), "a", "left_semi")
-        .join(core_ids.withColumnRenamed("node", "b"), "b", "left_semi")
-    )
-    components = connected_components(core_edges)
-    core_labels = (
-        nodes.where("core")
-        .select(*group, "node")
-        .join(components, "node", "left")
-        .select(*group, "node", F.coalesce("component", "node").alias("component"))
-    )
+
+    def between_cores(edges: DataFrame) -> DataFrame:
+        return (
+            edges.select("a", "b").where("a < b")
+            .join(core_ids.withColumnRenamed("node", "a"), "a", "left_semi")
+            .join(core_ids.withColumnRenamed("node", "b"), "b", "left_semi")
+        )
+
+    def labelled(edges: DataFrame) -> DataFrame:
+        return (
+            nodes.where("core")
+            .select(*group, "node")
+            .join(connected_components(edges), "node", "left")
+            .select(*group, "node", F.coalesce("component", "node").alias("component"))
+        )
+
+    core_edges = between_cores(near)
+    core_labels = labelled(core_edges)
+    if crowds is not None:
+        # units whose centres are too far apart may still touch; that matters only between clusters
+        ends = [core_labels.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("a", "b")]
+        apart = between_cores(links.where("not near")).join(ends[0], "a").join(ends[1], "b").where("_a != _b")
+        bridges = _touching(apart, units, members, vec, eps).select("a", "b").checkpoint(eager=True)
+        if not bridges.isEmpty():
+            core_labels = labelled(core_edges.unionByName(bridges))
     # node ids follow (group, row order), so a component's smallest node is its
     # first core row and groups occupy contiguous ranges of cluster numbers
     numbered = with_global_index(
@@ -292,8 +408,7 @@ def dbscan_templates(
     core_clusters = core_labels.join(numbered.drop(*group), "component").select("node", "cluster_id")
     # border templates: not core, but within eps of a core template
     border = (
-        pairs.select(F.col("src").alias("node"), F.col("dst").alias("other"))
-        .unionByName(pairs.select(F.col("dst").alias("node"), F.col("src").alias("other")))
+        near.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .join(core_clusters.withColumnRenamed("node", "other"), "other")
         .groupBy("node")
         .agg(F.min("cluster_id").alias("_border_cluster"))
@@ -303,6 +418,7 @@ def dbscan_templates(
         .join(border, "node", "left")
         .select(
             *group,
+            "node",
             vec,
             F.when(F.col("core"), F.col("cluster_id"))
             .otherwise(F.coalesce(F.col("_border_cluster"), F.lit(-1)))
@@ -311,6 +427,9 @@ def dbscan_templates(
             "core",
         )
     )
+    if crowds is not None:
+        labels = members.select(*group, F.col("unit").alias("node"), vec).join(labels.drop(*group, vec), "node")
+    labels = labels.drop("node")
     return templates.select(*group, "clean_message", vec).join(labels, [*group, vec]).drop(vec)
 
 

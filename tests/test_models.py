@@ -1,6 +1,7 @@
 """TF-IDF, isolation forest and DBSCAN against hand-worked cases and brute force."""
 
 import datetime as dt
+import math
 import random
 
 import brute
@@ -134,6 +135,38 @@ def test_dbscan_matches_brute_force(spark):
             assert [g == -1 for g in got] == [w == -1 for w in want]
 
 
+@pytest.mark.parametrize("min_samples", [2, 4])
+def test_crowds_cluster_like_single_points(spark, min_samples):
+    """Crowds about eps apart, some bridged only by their outermost members, with single points around them."""
+    rng = random.Random(min_samples)
+    centres = [[0, 0, 0], [0.86, 0, 0], [0, 0.8, 0.1], [4, 4, 4], [4.84, 4, 4], [9, 0, 0]]
+    points = [[x + rng.uniform(-0.05, 0.05) for x in c] for c in centres for _ in range(12)]
+    points += [[rng.uniform(-1, 10), rng.uniform(-1, 5), rng.uniform(-1, 5)] for _ in range(40)]
+    points += [[9 + 0.8 * math.cos(a), 0.8 * math.sin(a), 0.0] for a in range(6)]
+    rng.shuffle(points)
+    frame = spark.createDataFrame(
+        [(f"t{i:03d}", 1, f"l{i:03d}", dt.datetime(2024, 1, 1), p) for i, p in enumerate([[float(x) for x in p] for p in points])],
+        "clean_message string, weight bigint, first_log_id string, first_ts timestamp, scaled array<double>",
+    )
+    found = {r.clean_message: r for r in cluster.dbscan_templates(frame, 0.8, min_samples, crowded=4).collect()}
+    got = [found[f"t{i:03d}"].cluster_id for i in range(len(points))]
+    distance = np.linalg.norm(np.array(points)[:, None] - np.array(points), axis=2) <= 0.8
+    core = distance.sum(axis=1) >= min_samples
+    assert [found[f"t{i:03d}"].core for i in range(len(points))] == core.tolist()
+    want = brute.dbscan(np.array(points), 0.8, min_samples)
+    assert [g for g, c in zip(got, core, strict=True) if c] == [w for w, c in zip(want, core, strict=True) if c]
+    assert all((g == -1) == (w == -1) for g, w in zip(got, want, strict=True))
+
+
+def test_a_crowd_is_compared_as_a_few_units(spark):
+    close = spark.range(3000).select(
+        F.col("id").alias("node"), F.lit(1).alias("weight"), F.array(*[F.rand(i) * 0.01 for i in range(5)]).alias("scaled")
+    ).checkpoint()
+    crowds = cluster.find_crowds(close, 2, "scaled", 0.8, [], cluster.main_directions(close, "scaled"))
+    assert crowds.count() >= 3000 - 16 * cluster.CROWDED
+    assert crowds.select("centre").distinct().count() <= 16 * cluster.CROWD_CENTRES
+
+
 def test_summary_cases(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [
