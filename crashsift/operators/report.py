@@ -9,7 +9,7 @@ limit, so no cluster is ever collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.operators.batch import row_order
@@ -100,14 +100,15 @@ def cluster_ranking(clustered: DataFrame) -> DataFrame:
     )
 
 
-def root_cause_cluster(clustered: DataFrame) -> DataFrame:
-    """Zero or one row: the largest cluster, first seen winning ties."""
+def root_cause_cluster(clustered: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Zero or one row: the largest cluster, first seen winning ties; a row may stand for ``weight`` logs."""
+    size = F.sum(F.lit(1) if weight is None else weight)
     first_key = F.struct((-F.unix_micros("ts")).alias("t"), F.col("log_id").alias("id"))
     per_cluster = (
         clustered.where(F.col("cluster_id") != NOISE)
         .groupBy("cluster_id")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("cluster_size"),
+            size.cast("bigint").alias("cluster_size"),
             F.min(first_key).alias("_first"),
         )
     )
@@ -182,16 +183,18 @@ def anomaly_record(
     run_id: str,
     as_of,
     root_cause_rule: str = "largest",
+    root: DataFrame | None = None,
 ) -> DataFrame:
     """The stored record of each anomaly, with ``is_root_cause`` by the chosen rule.
 
     ``largest`` flags the report's root cluster; ``cluster_zero`` flags cluster 0
-    as the original job stored it.
+    as the original job stored it. ``root`` (cluster_id) names the root cluster where ``clustered`` has only some of the anomalies.
     """
     if root_cause_rule not in ROOT_CAUSE_RULES:
         raise ValueError(f"root_cause_rule must be one of {ROOT_CAUSE_RULES}")
     if root_cause_rule == "largest":
-        root = F.broadcast(root_cause_cluster(clustered).select(F.col("cluster_id").alias("_root")))
+        root = root_cause_cluster(clustered) if root is None else root
+        root = F.broadcast(root.select(F.col("cluster_id").alias("_root")))
         flagged = clustered.join(root, F.col("cluster_id") == F.col("_root"), "left").withColumn(
             "is_root_cause", F.col("_root").isNotNull()
         )

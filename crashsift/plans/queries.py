@@ -22,7 +22,7 @@ from crashsift.functions import text as tx
 from crashsift.functions.timestamps import timestamp_or_default
 from crashsift.operators import batch as batch_ops
 from crashsift.operators import bursts, collect, crashes, enrich, features, forest, history, mining, sessions, thresholds
-from crashsift.plans import analysis, ingest, scoring
+from crashsift.plans import analysis, incremental, ingest, scoring
 from crashsift.plans.hosts import host_root_cause
 from crashsift.session import checkpoint_root, fresh_folder, spread, use_utc, utc_instant
 from crashsift.sources import jsonl, payloads, store, tables
@@ -503,6 +503,14 @@ def new_log_scores(spark: SparkSession, folder: str, since=NEW_LOGS_FROM) -> Dat
     return scoring.score_logs(logs.where(is_new), scoring.load_model(spark, model))
 
 
+def incremental_analysis(spark: SparkSession, folder: str, since=NEW_LOGS_FROM) -> DataFrame:
+    """Store statistics of the logs before ``since``, and analyse all later ones together with them."""
+    logs, statistics = _read(spark, folder, "stored_logs"), fresh_folder(spark, "log-statistics")
+    is_new = F.col("ts") >= utc_instant(since)
+    incremental.add_statistics(logs.where(~is_new), statistics, "earlier")
+    return incremental.analyze_new_logs(logs.where(is_new), statistics, "later", RUN_TIME, "later")
+
+
 def boot_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Store every event with the boot session it belongs to, and sum up each session."""
     target = fresh_folder(spark, "event-sessions")
