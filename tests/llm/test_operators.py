@@ -213,6 +213,16 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert len(cascade.levels) > 1
 
 
+def test_filters_grow_with_the_list_and_not_with_the_universe(spark):
+    def size(n):
+        universe = spark.range(n).select(F.col("id").cast("string").alias("key"))
+        cascade = url_filter.build_cascade(universe, universe.where("key < 20"))
+        assert universe.where(cascade.lists(F.col("key"))).count() == 20
+        return sum(bloom.bits for bloom in cascade.levels)
+
+    assert size(200_000) <= 3 * size(2000)
+
+
 def test_packing_keeps_every_piece(spark):
     draw = random.Random(11)
     sizes = [draw.randrange(900) for _ in range(300)] + [0, 5000]
