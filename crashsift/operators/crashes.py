@@ -7,19 +7,23 @@ host, that began most alike; ``failure_origins`` ranks message templates by how
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.functions.events import event_level, event_message, is_shutdown
 from crashsift.functions.text import normalize_message
 from crashsift.operators.collect import WINDOW_MINUTES
 from crashsift.operators.history import CRASH_IDS
+from crashsift.operators.ordering import with_global_index
 from crashsift.session import checkpoint_root, spread
 from crashsift.sources.tables import channel_union
 
 QUIET_LEVELS = ["INFO", "DEBUG"]
-#: Similarities at which candidates are looked for in turn; 0 finds whatever shares a message.
-THRESHOLDS = (0.5, 0.2, 0.0)
+#: Crashes that one task compares with as many others, and the pairs that it compares at a time.
+BLOCK_CRASHES, CELLS = 16_384, 1_000_000
 #: Share of a message's weight that it passes on, and steps between two looks at what has changed.
 DAMPING, STEPS, TOLERANCE = 0.85, 12, 1e-10
 
@@ -45,41 +49,58 @@ def crashes_and_troubles(raw_events: DataFrame, window_minutes: int = WINDOW_MIN
     return crashes.select("host", "crash_ts"), before
 
 
-def _similarity(a: Column, b: Column) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return shared / (F.size(a) + F.size(b) - shared)
+def _most_alike(table: pa.Table) -> pa.Table:
+    """For each asking crash the one most like it among the earlier ones of a block, if any shares a message.
 
-
-def _closest_profiles(profiles: DataFrame) -> DataFrame:
-    """(profile, other, similarity) of (profile, messages, since): for each set of messages those most like it among the older ones.
-
-    Messages are sorted from rare to common. Two sets that are alike to a given degree share one of their
-    rarest messages, how many depends on the degree, so common messages are looked up last and for few sets only.
+    Known crashes are sorted by time, latest first, then by host, so the first maximum wins a tie.
     """
-    words = profiles.select("profile", F.explode("messages").alias("message"))
-    rarity = words.groupBy("message").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (
-        words.join(rarity, "message").groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("n", "message")))["message"].alias("messages"))
-        .join(profiles.select("profile", "since"), "profile").checkpoint(eager=True)
-    )
-    found, open_ones = None, ranked
-    for threshold in THRESHOLDS:
-        size = F.size("messages")
-        prefix = F.slice("messages", F.lit(1), F.least(size, size - F.ceil(F.lit(threshold) * size - 1e-9) + 1).cast("int"))
-        mine = open_ones.select("profile", "since", F.explode(prefix).alias("message"))
-        theirs = ranked.select(F.col("profile").alias("other"), F.col("since").alias("other_since"), F.explode(prefix).alias("message"))
-        pairs = mine.join(theirs, "message").where("other_since < since").select("profile", "other").distinct()
-        scored = (
-            pairs.join(ranked.select("profile", "messages"), "profile")
-            .join(ranked.select(F.col("profile").alias("other"), F.col("messages").alias("others")), "other")
-            .select("profile", "other", _similarity(F.col("messages"), F.col("others")).alias("similarity"))
-            .where((F.col("similarity") >= threshold) & (F.col("similarity") > 0))
-        )
-        best = scored.groupBy("profile").agg(F.max("similarity").alias("similarity"))
-        closest = scored.join(best, ["profile", "similarity"]).select("profile", "other", "similarity").checkpoint(eager=True)
-        found = closest if found is None else found.unionByName(closest)
-        open_ones = open_ones.join(closest.select("profile").distinct(), "profile", "left_anti")
-    return found
+    asking = table.filter(table["asks"])
+    known = table.filter(pc.invert(table["asks"])).sort_by([("at", "descending"), ("host", "ascending")])
+    sizes, known_sizes = (pc.list_value_length(t["messages"]).to_numpy().astype(np.int64) for t in (asking, known))
+    words, known_words = (pc.list_flatten(t["messages"]).to_numpy() for t in (asking, known))
+    at, known_at = asking["at"].to_numpy(), known["at"].to_numpy()
+    vocabulary, codes = np.unique(known_words, return_inverse=True)
+    # the crashes with message m are holders[starts[m]:starts[m + 1]]
+    holders = np.repeat(np.arange(len(known)), known_sizes)[np.argsort(codes, kind="stable")]
+    starts = np.append(0, np.cumsum(np.bincount(codes, minlength=len(vocabulary))))
+    row = np.repeat(np.arange(len(asking)), sizes)
+    place = np.searchsorted(vocabulary, words)
+    there = np.append(vocabulary, 0)[place] == words if len(vocabulary) else np.zeros(len(words), bool)
+    there &= place < len(vocabulary)
+    row, place = row[there], place[there]
+    best, similarity = np.zeros(len(asking), np.int64), np.zeros(len(asking))
+    step = max(1, CELLS // max(len(known), 1))
+    for first in range(0, len(asking) if len(known) else 0, step):
+        here = slice(*np.searchsorted(row, [first, first + step]))
+        n = starts[place[here] + 1] - starts[place[here]]
+        holder = holders[np.arange(n.sum()) + np.repeat(starts[place[here]] - np.cumsum(n) + n, n)]
+        asked = slice(first, min(first + step, len(asking)))
+        cells = (asked.stop - first, len(known))
+        shared = np.bincount(np.repeat(row[here] - first, n) * len(known) + holder, minlength=cells[0] * cells[1]).reshape(cells)
+        alike = shared / (sizes[asked, None] + known_sizes - shared)
+        alike[known_at >= at[asked, None]] = 0
+        best[asked] = alike.argmax(axis=1)
+        similarity[asked] = alike[np.arange(cells[0]), best[asked]]
+    found = np.flatnonzero(similarity > 0)
+    match = known.take(best[found])
+    return pa.table({"place": asking["place"].take(found), "similarity": similarity[found], "at": match["at"], "host": match["host"]})
+
+
+def _closest_earlier(moments: DataFrame) -> DataFrame:
+    """(place, similarity, similar_ts, similar_host): for each of the ``moments`` that asks, the earlier one with the most alike messages.
+
+    ``moments`` (place, crash_ts, host, messages, asks) are numbered in order of time and cut into blocks. Each
+    block meets itself and all earlier ones, and each meeting yields one answer a crash. So the rows that are moved
+    and stored don't grow with the number of pairs that share a message.
+    """
+    block = F.floor(F.col("place") / BLOCK_CRASHES).cast("int")
+    last = F.lit((moments.count() - 1) // BLOCK_CRASHES)
+    columns = ["place", F.unix_micros("crash_ts").alias("at"), "host", "messages"]
+    asking = moments.where("asks").select(*columns, "asks", block.alias("late"), F.explode(F.sequence(F.lit(0), block)).alias("early"))
+    known = moments.select(*columns, F.lit(False).alias("asks"), block.alias("early"), F.explode(F.sequence(block, last.cast("int"))).alias("late"))
+    found = asking.unionByName(known).groupBy("late", "early").applyInArrow(_most_alike, "place bigint, similarity double, at bigint, host string")
+    best = found.groupBy("place").agg(F.min(F.struct((-F.col("similarity")).alias("s"), (-F.col("at")).alias("t"), "host")).alias("best"))
+    return best.select("place", (-F.col("best.s")).alias("similarity"), F.timestamp_micros(-F.col("best.t")).alias("similar_ts"), F.col("best.host").alias("similar_host"))
 
 
 def similar_crashes(raw_events: DataFrame, window_minutes: int = WINDOW_MINUTES, channels: list[str] | None = None) -> DataFrame:
@@ -91,27 +112,15 @@ def similar_crashes(raw_events: DataFrame, window_minutes: int = WINDOW_MINUTES,
     crashes, troubles = crashes_and_troubles(raw_events, window_minutes, channels)
     sets = troubles.groupBy("host", "crash_ts").agg(F.sort_array(F.collect_set(F.xxhash64("clean_message"))).alias("messages"))
     described = crashes.join(sets, ["host", "crash_ts"], "left").withColumn("profile", F.sha2(F.array_join(F.col("messages").cast("array<string>"), " "), 256)).checkpoint(eager=True)
-    moments = described.where("profile is not null").groupBy("profile", "crash_ts").agg(F.min("host").alias("first_host"))
+    moments = described.where("profile is not null").groupBy("profile", "crash_ts").agg(F.min("host").alias("host"), F.any_value("messages").alias("messages"))
     earlier = Window.partitionBy("profile").orderBy("crash_ts")
-    moments = moments.withColumn("same", F.lag(F.struct("crash_ts", "first_host")).over(earlier)).checkpoint(eager=True)
-    firsts = moments.where("same is null").select("profile", F.col("crash_ts").alias("since"))
-    profiles = described.where("profile is not null").groupBy("profile").agg(F.any_value("messages").alias("messages")).join(firsts, "profile")
-    closest = _closest_profiles(profiles)
-    # the latest crash of each of these sets before the first one of the set in question
-    asked = closest.join(firsts, "profile").select(F.col("other").alias("profile"), F.col("since").alias("crash_ts"), F.struct(F.col("profile").alias("asks"), "similarity").alias("question"))
-    known = moments.select("profile", "crash_ts", F.struct("crash_ts", "first_host").alias("crash"))
-    before = Window.partitionBy("profile").orderBy(F.col("crash_ts"), F.col("crash").isNull().desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answers = known.unionByName(asked, allowMissingColumns=True).withColumn("latest", F.last("crash", ignorenulls=True).over(before)).where("question is not null")
-    chosen = answers.groupBy(F.col("question.asks").alias("profile")).agg(
-        F.max("question.similarity").alias("similarity"), F.max("latest.crash_ts").alias("similar_ts")
-    )
-    hosts = answers.select(F.col("question.asks").alias("profile"), F.col("latest.crash_ts").alias("similar_ts"), F.col("latest.first_host").alias("host")).groupBy("profile", "similar_ts").agg(F.min("host").alias("similar_host"))
-    others = chosen.join(hosts, ["profile", "similar_ts"])
+    moments = moments.withColumn("same", F.lag(F.struct("crash_ts", "host")).over(earlier)).withColumn("asks", F.col("same").isNull())
+    moments = with_global_index(moments, [F.col("crash_ts"), F.col("profile")], "place").checkpoint(eager=True)
     matched = (
-        moments.join(others, "profile", "left")
+        moments.join(_closest_earlier(moments), "place", "left")
         .select(
             "profile", "crash_ts",
-            F.when(F.col("same").isNotNull(), F.col("same.first_host")).otherwise(F.col("similar_host")).alias("similar_host"),
+            F.when(F.col("same").isNotNull(), F.col("same.host")).otherwise(F.col("similar_host")).alias("similar_host"),
             F.when(F.col("same").isNotNull(), F.col("same.crash_ts")).otherwise(F.col("similar_ts")).alias("similar_ts"),
             F.when(F.col("same").isNotNull(), 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )

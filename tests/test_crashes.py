@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from compare import assert_same, norm, rows_of
@@ -16,6 +17,7 @@ from crashsift.operators.collect import event_to_log
 from crashsift.operators.forest import average_path_length
 from crashsift.plans import analysis, queries as q
 from crashsift.schemas import RAW_EVENTS
+from crashsift.session import checkpoint_root
 from crashsift.sources import store
 
 HOUR = dt.timedelta(hours=1)
@@ -74,6 +76,23 @@ def test_similar_crashes(spark, events):
     assert_same(rows_of(q.similar_crashes(spark, folder)), want)
 
 
+def test_crashes_that_share_one_message_are_not_stored_in_pairs(spark, monkeypatch):
+    """Made-up events: every crash follows a message that all share and one of its own, so all earlier ones are equally alike."""
+    monkeypatch.setattr(crashes, "BLOCK_CRASHES", 300, raising=False)
+    n, start = 1000, dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(n):
+        at = start + i * HOUR
+        for event, text in ((7000, "disk is slow"), (7000, f"service {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}x stopped"), (41, "power lost")):
+            rows.append((i, "H", "System", at, event, 1, text, None))
+    folder = spark.sparkContext.getCheckpointDir() or checkpoint_root(spark)
+    stored = lambda: sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+    before = stored()
+    found = crashes.similar_crashes(spark.createDataFrame(rows, RAW_EVENTS)).orderBy("crash_ts").collect()
+    assert stored() - before < 5_000_000
+    assert [(r.similar_ts, r.n_shared, r.similarity) for r in found] == [(None, 0, None)] + [(r.crash_ts, 1, 1 / 3) for r in found[:-1]]
+
+
 def test_failure_origins(spark, events):
     folder, rows = events
     seen, first, weight = Counter(), Counter(), defaultdict(Counter)
