@@ -223,6 +223,17 @@ def test_neighbours_match_brute_force(spark):
     assert cluster.eps_neighbors(frame.limit(1), "t").count() == cluster.eps_neighbors(frame.limit(0), "t").count() == 0
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    compared, within = [], cluster._pairs_within
+    monkeypatch.setattr(cluster, "LISTED", 7, raising=False)
+    monkeypatch.setattr(cluster, "_pairs_within", lambda points, *rest: compared.append(points.count()) or within(points, *rest))
+    rows = [(f"t{i:02d}", i, [float(i % 3 // 2 * 5), 0.5 * (i % 3 % 2)]) for i in range(60)]
+    found = cluster.eps_neighbors(spark.createDataFrame(rows, "t string, n int, scaled array<double>"), "t", extra=["n"]).collect()
+    want = {(a[0], b[0], math.dist(a[2], b[2]), a[1], b[1]) for a in rows for b in rows if a[0] < b[0] and math.dist(a[2], b[2]) <= 0.8}
+    assert len(found) == len(want) and {(r.src, r.dst, r.distance, r.n_src, r.n_dst) for r in found} == want
+    assert compared == [3]
+
+
 def test_report_parts(spark):
     base = dt.datetime(2026, 2, 3)
     clusters = [1, 1, 0, -1, 0, 1, -1, 2]
