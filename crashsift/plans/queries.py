@@ -345,16 +345,8 @@ def template_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_term_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Unigram and bigram counts of every batch row.
-
-    Counted once per distinct template and joined back to rows.
-    """
-    batch = analysis.persisted_batch(_read(spark, folder, "stored_logs"), None)
-    templates = features.with_terms(batch.select("clean_message").distinct())
-    counts = features.term_counts(templates, "clean_message")
-    return batch.select("log_id", "clean_message").join(counts, "clean_message").select(
-        "log_id", "term", F.col("tf").cast("bigint").alias("tf")
-    )
+    """Unigram and bigram counts of every batch row."""
+    return features.term_counts(features.with_terms(_batch(spark, folder).select("log_id", "clean_message")), "log_id")
 
 
 def _vectors(spark: SparkSession, folder: str):

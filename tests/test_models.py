@@ -234,6 +234,15 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch):
     assert compared == [3]
 
 
+def test_terms_are_counted_without_moving_rows(spark, capsys):
+    rows = [("a", ["x", "y", "x", "x y"]), ("b", []), ("a", ["y"]), (None, ["z", "z"])]
+    counts = features.term_counts(spark.createDataFrame(rows, "log_id string, terms array<string>"), "log_id")
+    got = sorted((str(r.log_id), r.term, r.tf) for r in counts.collect())
+    assert got == [("None", "z", 2), ("a", "x", 2), ("a", "x y", 1), ("a", "y", 1), ("a", "y", 1)]
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_report_parts(spark):
     base = dt.datetime(2026, 2, 3)
     clusters = [1, 1, 0, -1, 0, 1, -1, 2]
