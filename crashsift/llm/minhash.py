@@ -128,12 +128,12 @@ def similar_sets(data: list[bytes], percent: int = PERCENT) -> Callable[[int], n
 def join_alike(asked: np.ndarray, near: Callable[[int], np.ndarray]) -> np.ndarray:
     """For each member the first of its group, by links that have an end in ``asked``.
 
-    The first member is asked first. Members that are in its group by then need not be asked:
-    each other one is, and finds them.
+    The first member is asked first. Members that are in its group by then need not be asked if all
+    others are, as these find them. Otherwise they may be the only link to a member that isn't asked.
     """
-    group = np.arange(len(asked))
+    group, every = np.arange(len(asked)), asked.all()
     for i in np.flatnonzero(asked):
-        if i and group[i] == group[0] and asked[0]:
+        if i and group[i] == group[0] and (every or (group == group[0]).all()):
             continue
         groups = np.unique(group[near(i)])
         if len(groups) > 1:

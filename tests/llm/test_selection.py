@@ -151,3 +151,9 @@ def test_endless_names_and_addresses(spark):
     for old, (new,) in zip(texts, out):
         assert "Smith" not in new and "John" not in new and "example" not in new
         assert len(new.split()) == len(old.split()) and new.split()[-1] == old.split()[-1]
+
+
+def test_members_that_only_answer_are_reached_through_any_link():
+    linked = np.array([[1, 1, 0, 0], [1, 1, 1, 0], [0, 1, 1, 0], [0, 0, 0, 1]], bool)
+    assert minhash.join_alike(np.array([True, True, False, False]), lambda i: linked[i]).tolist() == [0, 0, 0, 3]
+    assert minhash.join_alike(np.ones(4, bool), lambda i: linked[i]).tolist() == [0, 0, 0, 3]
