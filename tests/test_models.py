@@ -158,6 +158,22 @@ def test_crowds_cluster_like_single_points(spark, min_samples):
     assert all((g == -1) == (w == -1) for g, w in zip(got, want, strict=True))
 
 
+def test_neighbours_are_linked_without_listing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "BLOCK_POINTS", 50)
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(0, 0.05, (200, 6)), rng.normal(3, 0.4, (60, 6))])
+    rows = [(i, g, 1, p.tolist()) for g in "ab" for i, p in enumerate(points, 1000 * (g == "b"))]
+    frame = spark.createDataFrame(rows, "node bigint, host string, weight bigint, scaled array<double>")
+    nodes, links = cluster._core_links(frame, 3, "scaled", 0.8, ["host"], cluster.main_directions(frame, "scaled"))
+    near = np.linalg.norm(points[:, None] - points, axis=2) <= 0.8
+    core = near.sum(axis=1) >= 3
+    assert {r.node: r.core for r in nodes.collect()} == {n: bool(core[n % 1000]) for n, *_ in rows}
+    found = [(r.a, r.b) for r in links.collect()]
+    assert all(a // 1000 == b // 1000 and (core[a % 1000] and core[b % 1000] or near[a % 1000, b % 1000]) for a, b in found)
+    # 200 points in a ball make 19,900 pairs; each of the few meetings of blocks links 100 points at most
+    assert len(found) < 8_000
+
+
 def test_a_crowd_is_compared_as_a_few_units(spark):
     close = spark.range(3000).select(
         F.col("id").alias("node"), F.lit(1).alias("weight"), F.array(*[F.rand(i) * 0.01 for i in range(5)]).alias("scaled")
