@@ -1,8 +1,8 @@
 """Boot sessions: every event of a host between two of its shutdowns.
 
-Time is cut into days. A day's shutdowns, how many came before it and which comes next are one small row
-for each host and day, found by running totals. Events meet the row of their own day, so
-no task sees a whole host, however long its history.
+Time is cut into minutes, so that a host has few shutdowns in each, however busy it is. A minute's shutdowns, how many
+came before it and which comes next are one small row for each host and minute, found by running totals. Events
+meet the row of their own minute, so no task sees all events of a host, however long its history.
 """
 
 from __future__ import annotations
@@ -25,22 +25,24 @@ def event_sessions(raw_events: DataFrame, channels: list[str] | None = None, shu
     An event belongs to the session that its host's first shutdown at or after it ends; what comes after the last
     shutdown is the open session.
     """
-    events = spread(channel_union(raw_events, channels)).withColumn("_day", F.to_date("time_generated"))
+    events = spread(channel_union(raw_events, channels)).withColumn("_minute", F.floor(F.unix_micros("time_generated") / 60_000_000))
     crash = F.max(F.col("event_id").isin(CRASH_IDS)).alias("crash")
-    stops = events.where(is_shutdown("event_id", shutdown_ids)).groupBy("host", "_day", F.col("time_generated").alias("at")).agg(crash)
-    stops = stops.groupBy("host", "_day").agg(F.sort_array(F.collect_list(F.struct("at", "crash"))).alias("_stops"))
-    host = Window.partitionBy("host").orderBy("_day")
-    days = (
-        events.select("host", "_day").distinct().join(stops, ["host", "_day"], "left")
+    stops = events.where(is_shutdown("event_id", shutdown_ids)).groupBy("host", "_minute", F.col("time_generated").alias("at")).agg(crash)
+    stops = stops.groupBy("host", "_minute").agg(F.sort_array(F.collect_list(F.struct("at", "crash"))).alias("_stops"))
+    # both look back, as Spark adds up frames that look ahead anew for every row
+    earlier = Window.partitionBy("host").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("host").orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (
+        events.select("host", "_minute").distinct().join(stops, ["host", "_minute"], "left")
         .withColumn("_stops", F.coalesce("_stops", F.array().cast("array<struct<at: timestamp, crash: boolean>>")))
-        .withColumn("_before", F.coalesce(F.sum(F.size("_stops")).over(host.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_later", F.min(F.get("_stops", F.lit(0))).over(host.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("_before", F.coalesce(F.sum(F.size("_stops")).over(earlier), F.lit(0)))
+        .withColumn("_later", F.min(F.get("_stops", F.lit(0))).over(later))
     )
     ahead = F.filter("_stops", lambda stop: stop["at"] >= F.col("time_generated"))
     end = F.coalesce(F.get("_ahead", F.lit(0)), F.col("_later"))
     ending = F.when(F.col("_end").isNull(), "open").when(F.col("_end.crash"), "crash").otherwise("clean")
     return (
-        events.join(days, ["host", "_day"])
+        events.join(minutes, ["host", "_minute"])
         .withColumn("_ahead", ahead)
         .withColumn("_end", end)
         .select(

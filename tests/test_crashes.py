@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from compare import assert_same, norm, rows_of
 from pyspark.sql import functions as F
 
 from crashsift.functions.text import normalize_message
-from crashsift.operators import crashes, mining
+from crashsift.operators import crashes, mining, sessions
 from crashsift.operators.batch import analysis_batch
 from crashsift.operators.collect import event_to_log
 from crashsift.operators.forest import average_path_length
@@ -50,6 +51,19 @@ def test_sessions(spark, events):
     assert_same(rows_of(q.boot_sessions(spark, folder)), want)
 
 
+def test_sessions_of_a_host_that_restarts_all_day(spark):
+    """Made-up events: a shutdown every second of a day, which must not be searched whole for each event."""
+    day = spark.range(86_400).selectExpr(
+        "'System' channel", "'h' host", "bigint(1074) event_id", "'info' event_type", "timestamp_seconds(1770076800 + id) time_generated"
+    )
+    start = time.monotonic()
+    found = sessions.event_sessions(day).agg(
+        F.count_distinct("session_no"), F.max("session_no"), F.count_if(F.col("ended_at") == F.col("time_generated"))
+    ).first()
+    assert tuple(found) == (86_400, 86_400, 86_400)
+    assert time.monotonic() - start < 60
+
+
 def troubles_before_crashes(rows):
     """{(time, host) of each crash: {message: first time}}."""
     found = {(r.ts, r.host): {} for r in rows if r.event_id in (41, 6008)}
