@@ -267,3 +267,13 @@ def test_large_files_are_numbered_across_pieces(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted((name, i, line) for name, text in files.items() for i, line in enumerate(text.splitlines(), 1))
+
+
+def test_a_stream_takes_many_small_files_at_once(spark, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    for i in range(70):
+        (staging / f"f{i}.json").write_text('{"message": "made up for the test"}\n')
+    query = start_stream_ingest(spark, str(staging), str(tmp_path / "store"), str(tmp_path / "checkpoint"), AS_OF)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [70]
