@@ -153,6 +153,8 @@ def links(members: DataFrame, near: Callable[[list[bytes]], Callable[[int], np.n
 
     ``members`` has (crowd, node, data, first, blocks).
     """
+    # read by several steps, each of which would otherwise find the members anew
+    members = members.checkpoint(eager=True)
     own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
     crowd_links = "crowd bigint, a bigint, b bigint, loose boolean"
@@ -213,11 +215,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def likely_clusters(sets: DataFrame) -> DataFrame:
     """(node, component) of the sets (node, data, bands) whose signatures are alike, by any chain."""
     met = sets.select(F.explode("bands").alias("band"), "node")
-    crowds = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38, 0)")).alias("who")).where("n > 1")
+    crowds = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who")).where("n > 1")
     # many bands bring the same sets together; these meet once
     chosen = crowds.groupBy("n", "who").agg(F.min("band").alias("band")).select("band")
-    together = dealt(met.join(chosen, "band").select(F.col("band").alias("crowd"), "node", F.lit(0).alias("size")))
-    return connected_components(links(together.join(sets.select("node", "data"), "node"), similar_signatures))
+    together = met.join(chosen, "band").select(F.col("band").alias("crowd"), "node", F.lit(0).alias("size")).checkpoint(eager=True)
+    return connected_components(links(dealt(together).join(sets.select("node", "data"), "node"), similar_signatures))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -232,7 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     likely = likely_clusters(sets)
     clusters = dealt(likely.join(sets.select("node", "row", "size"), "node").select(F.col("component").alias("crowd"), "node", "size", "row")).checkpoint(eager=True)
     texts = rows.select("row", "text").join(clusters, "row").dropDuplicates(["node"])
-    members = map_texts(texts, "text", StructType().add("data", BinaryType()), _sets).select("row.crowd", "row.node", "row.first", "row.blocks", "found.data")
+    members = map_texts(texts, "text", StructType().add("data", BinaryType()), _sets, shuffled=True).select("row.crowd", "row.node", "row.first", "row.blocks", "found.data")
     groups = connected_components(links(members, similar_sets))
     named = sets.select("node", "doc_id").join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

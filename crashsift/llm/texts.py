@@ -62,13 +62,14 @@ def sum_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def map_texts(docs: DataFrame, text_col: str, found: StructType, work: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+def map_texts(docs: DataFrame, text_col: str, found: StructType, work: Callable[[pa.Array], list[pa.Array]], shuffled: bool = False) -> DataFrame:
     """(row, found): every row of ``docs`` as a struct, beside what ``work`` finds in its text.
 
     ``work`` gets a slice of texts and returns an array for each field of ``found``.
-    As input columns stay within ``row``, their names can't clash with those found.
+    As input columns stay within ``row``, their names can't clash with those found. Say if ``docs`` come ``shuffled``, from
+    a join for example: they are spread over tasks already, and counting their partitions would run that shuffle twice.
     """
-    packed = spread(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    packed = (docs if shuffled else spread(docs)).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     schema = StructType().add("row", packed.schema["row"].dataType).add("found", found)
     types = [to_arrow_type(f.dataType) for f in found]
 

@@ -85,6 +85,22 @@ def test_clusters_match_all_pairs(spark, docs, monkeypatch, block):
     assert [r.kept for r in found if r.doc_id is None] == [True]
 
 
+def test_members_of_a_crowd_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    # no two sets are alike, so all members but the first meet all blocks
+    rows = [(1, i, np.arange(9 * i, 9 * i + 9, dtype=np.uint64).tobytes(), 0, 3) for i in range(6)]
+    members = spark.createDataFrame(rows, "crowd bigint, node bigint, data binary, first bigint, blocks int")
+    links = minhash.links(members.mapInArrow(counted, members.schema), minhash.similar_sets)
+    assert all(link.a == link.b for link in links.collect())
+    assert found.value == len(rows)
+
+
 def test_no_documents_no_clusters(spark, docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
