crash_precursors: count crashes ahead by span instead of naming each

Symptom: crash_precursors shuffled 99 MB for a 0.04 GB table, and its rows before grouping grew faster than the events: 133,069 for 4 MB, 1,659,346 for ten times as much.
Evidence: every event gave one row for each crash ahead of it, and rows without a crash were still grouped by host, so grouping by template wrote 1,002,598 rows (41 MB) after the join.
Fix: an event now states how many crashes it reaches in its own half hour and in the next, which is enough to count distinct crashes; events without one are grouped by template alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 811 -> 525 s, shuffle 1.70 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 639 -> 320 MB; at 6 GB of input CPU 5769 -> 2418 s, shuffle 19.40 -> 4.73 GB, spill 7.22 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 84 -> 72 s, peak JVM execution memory of a task 1893 -> 454 MB; with hot keys, at 1 GB of input CPU 1026 -> 566 s, shuffle 2.83 -> 0.89 GB, spill 0.77 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1087 -> 319 MB.

@@ -39,26 +39,17 @@ def crash_precursors(
     rows = spread(channel_union(raw_events, channels)).withColumn("_at", F.unix_micros("time_generated"))
     is_crash = is_shutdown("event_id", crash_ids or CRASH_IDS)
     span = F.floor(F.col("_at") / width)
-    crashes = (
-        rows.where(is_crash).select("host", "_at").distinct()
-        .select("host", F.col("_at").alias("_crash"), F.explode(F.array(span - 1, span)).alias("_span"))
-        .groupBy("host", "_span").agg(F.collect_list("_crash").alias("_crashes"))
-    )
+    crashes = rows.where(is_crash).select("host", "_at", span.alias("_span")).distinct()
     message = event_message("formatted_message", "string_inserts", "event_id")
     events = rows.where(~is_crash).select("host", "_at", span.alias("_span"), normalize_message(message).alias("clean_message"))
-    ahead = F.filter(
-        F.coalesce("_crashes", F.array().cast("array<bigint>")),
-        lambda crash: crash.between(F.col("_at"), F.col("_at") + width),
-    )
-    # an event counts once; the crashes ahead of it follow as entries that only name a crash
-    itself = F.struct(F.lit(1).alias("n"), (F.size("_ahead") > 0).cast("int").alias("before"), F.lit(None).cast("bigint").alias("crash"))
-    named = F.transform("_ahead", lambda crash: F.struct(F.lit(0).alias("n"), F.lit(0).alias("before"), crash.alias("crash")))
+    # a span's first and last crashes overlap if together they are more than it has
+    n_crashes = F.least(F.col("first") + F.col("last"), "crashes")
     counts = (
-        events.join(crashes, ["host", "_span"], "left")
-        .select("host", "clean_message", ahead.alias("_ahead"))
-        .select("host", "clean_message", F.inline(F.concat(F.array(itself), named)))
+        crashes_ahead(events, crashes, width)
+        .groupBy("clean_message", "crash_span")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "before")], *[F.max(c).alias(c) for c in ("first", "last", "crashes")])
         .groupBy("clean_message")
-        .agg(F.sum("n").alias("n_events"), F.sum("before").alias("n_before"), F.count_distinct("host", "crash").alias("n_crashes"))
+        .agg(F.sum("n").alias("n_events"), F.sum("before").alias("n_before"), F.sum(n_crashes).alias("n_crashes"))
         .checkpoint(eager=True)
     )
     n_events, n_before = counts.agg(F.sum("n_events"), F.sum("n_before")).first()
@@ -66,6 +57,37 @@ def crash_precursors(
     return counts.withColumn("lift", lift.cast("double"))
 
 
+def crashes_ahead(events: DataFrame, crashes: DataFrame, width: int) -> DataFrame:
+    """(clean_message, n, before, crash_span, first, last, crashes): each event, and how far it reaches into spans with crashes.
+
+    An event precedes the ``last`` crashes of its own span and the ``first`` ones of the next, out of all ``crashes`` of
+    that span. Counting them by span instead of naming each keeps to two rows an event, however often a host crashes.
+    Events that precede no crash of their span have no ``crash_span``, so those of a template add up to one row.
+    """
+    own, following = F.col("_in") == F.col("_span"), F.col("_in") > F.col("_span")
+    near = (
+        crashes.select("host", F.col("_at").alias("_crash"), F.col("_span").alias("_in"), F.explode(F.array(F.col("_span") - 1, "_span")).alias("_span"))
+        .groupBy("host", "_span")
+        .agg(F.collect_list(F.when(own, F.col("_crash"))).alias("_own"), F.collect_list(F.when(following, F.col("_crash"))).alias("_next"))
+    )
+    ahead = lambda found: F.size(F.filter(F.coalesce(found, F.array().cast("array<bigint>")), lambda crash: crash.between(F.col("_at"), F.col("_at") + width)))
+    none, last, first = F.lit(0), F.col("_last"), F.col("_first")
+    entry = lambda **fields: F.struct(*[value.alias(name) for name, value in fields.items()])
+    itself = entry(
+        n=F.lit(1), before=(first + last > 0).cast("int"), crash_span=F.when(last > 0, F.struct("host", "_span")),
+        first=none, last=last, crashes=F.when(last > 0, F.size("_own")).otherwise(0),
+    )
+    beyond = entry(
+        n=none, before=none, crash_span=F.struct("host", (F.col("_span") + 1).alias("_span")),
+        first=first, last=none, crashes=F.size("_next"),
+    )
+    return (
+        events.join(near, ["host", "_span"], "left")
+        .withColumns({"_first": ahead("_next"), "_last": ahead("_own")})
+        .select("clean_message", F.inline(F.when(first > 0, F.array(itself, beyond)).otherwise(F.array(itself))))
+    )
+
+
 def recurring_root_causes(anomalies: DataFrame) -> DataFrame:
     """Per template of the current anomaly records: the runs that flagged it and its reach.
 

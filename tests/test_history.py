@@ -59,6 +59,29 @@ def test_window_ends_belong_to_it(spark):
     assert history.crash_precursors(raw.where("false")).count() == 0
 
 
+def test_crashes_in_quick_succession_count_once(spark):
+    # made-up events: a host that crashes every minute for two hours, each event in reach of some 30 crashes, and rows without host or time
+    noon = dt.datetime(2026, 2, 3, 12)
+    events = [("a", m, 41) for m in range(120)] + [("a", m, 7 + m % 3) for m in range(-45, 130, 7)] + [("a", 20, 7), ("b", 20, 7), (None, 20, 7), (None, 21, 41), ("a", None, 8)]
+    rows = [(i, h, "System", m if m is None else noon + dt.timedelta(minutes=m), e, 1, f"event {'x' * e}", None) for i, (h, m, e) in enumerate(events)]
+    raw = spark.createDataFrame(rows, schemas.RAW_EVENTS)
+    found = history.crash_precursors(raw)
+    placed = [(h, at, e, text) for _, h, _, at, e, _, text, _ in rows if h and at]
+    want = {t: (n, before, crashes) for t, n, before, crashes, _ in _precursors(placed)}
+    unplaced = Counter(text for _, h, _, at, e, _, text, _ in rows if not (h and at) and e != 41)
+    assert {r.clean_message: (r.n_events - unplaced[r.clean_message], r.n_before, r.n_crashes) for r in found.collect()} == want
+
+
+def test_rows_do_not_grow_with_the_crashes_ahead(spark):
+    # an event before 3 crashes of its own span of 100 microseconds and 2 of the 3 of the next; one before none
+    events = spark.createDataFrame([("a", 5, 0, "near"), ("b", 5, 0, "far")], "host string, _at bigint, _span bigint, clean_message string")
+    crashes = spark.createDataFrame([("a", at, at // 100) for at in (1, 10, 20, 30, 101, 105, 106)], "host string, _at bigint, _span bigint")
+    found = history.crashes_ahead(events, crashes, 100).collect()
+    assert {(r.clean_message, r.n, r.before, r.crash_span and tuple(r.crash_span), r.first, r.last, r.crashes) for r in found} == {
+        ("near", 1, 1, ("a", 0), 0, 3, 4), ("near", 0, 0, ("a", 1), 2, 0, 3), ("far", 1, 0, None, 0, 0, 0)
+    } and len(found) == 3
+
+
 def test_recurring_root_causes_match_python(spark, tables_dir):
     current = store.latest_deliveries(spark.read.parquet(f"{tables_dir}/anomaly_runs.parquet"))
     rows = current.withColumn("t", normalize_message("message")).collect()
