event_bursts: search series of equal length together

Symptom: event_bursts took 526 seconds of Python CPU per GB of events, a third of its total.
Evidence: the stage that searches the series ran for 23 s with only 2 s in the JVM: each series came as a list of small objects and called NumPy anew for each of its hours, though most have about five.
Fix: hours and counts arrive as arrays, and series with equally many hours are scored together, in steps of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 610 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3915 -> 2515 s, shuffle 5.11 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 96 -> 74 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 832 -> 644 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,27 +16,37 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 MIN_SCORE = 12.0
+# Stretches scored in one step, which bounds the memory that a search takes.
+STRETCHES_AT_ONCE = 50_000
 
 
-def best_stretch(hours: np.ndarray, counts: np.ndarray, total_hours: int) -> tuple[int, int, int, float, float]:
-    """(first hour, last hour, events, expected events, score) of the stretch that scores most.
+def best_stretches(hours: np.ndarray, counts: np.ndarray, total_hours: int) -> pd.DataFrame:
+    """(first hour, last hour, events, expected events, score) of the stretch that scores most, for each row of ``hours`` and ``counts``.
 
     It begins and ends in hours with events: an empty hour at its edge only adds to what is expected.
     """
-    every = int(counts.sum())
-    upto = np.cumsum(counts)
-    best = (int(hours[0]), int(hours[0]), 0, 0.0, 0.0)
-    for i in range(len(hours)):
-        inside = (upto[i:] - upto[i] + counts[i]).astype(float)
-        expected = every * (hours[i:] - hours[i] + 1) / total_hours
-        outside = every - inside
+    series, n_hours = np.arange(len(hours)), hours.shape[1]
+    every = counts.sum(axis=1)
+    upto = np.cumsum(counts, axis=1)
+    start, end, best = np.zeros_like(series), np.zeros_like(series), np.zeros(len(series))
+    starts_at_once = max(1, STRETCHES_AT_ONCE // max(1, hours.size))
+    for i in range(0, n_hours, starts_at_once):
+        # by series, first hour and last hour; what would end before it starts has nothing expected
+        begin = np.s_[:, i : i + starts_at_once, None]
+        inside = (upto[:, None] - upto[begin] + counts[begin]).astype(float)
+        expected = every[:, None, None] * (hours[:, None] - hours[begin] + 1) / total_hours
+        outside = every[:, None, None] - inside
         with np.errstate(divide="ignore", invalid="ignore"):
-            score = inside * np.log(inside / expected) + np.where(outside > 0, outside * np.log(outside / (every - expected)), 0.0)
-        score = np.where(inside > expected, score, 0.0)
-        j = int(np.argmax(score))
-        if score[j] > best[4]:
-            best = (int(hours[i]), int(hours[i + j]), int(inside[j]), float(expected[j]), float(score[j]))
-    return best
+            score = inside * np.log(inside / expected) + np.where(outside > 0, outside * np.log(outside / (every[:, None, None] - expected)), 0.0)
+        score = np.where((expected > 0) & (inside > expected), score, 0.0).reshape(len(series), -1)
+        top = np.argmax(score, axis=1)
+        better = score[series, top] > best
+        start, end = np.where(better, i + top // n_hours, start), np.where(better, top % n_hours, end)
+        best = np.where(better, score[series, top], best)
+    first, last, found = hours[series, start], hours[series, end], best > 0
+    n_events = upto[series, end] - upto[series, start] + counts[series, start]
+    n_expected = every * (last - first + 1) / total_hours
+    return pd.DataFrame({"first": first, "last": last, "n_events": np.where(found, n_events, 0), "n_expected": np.where(found, n_expected, 0.0), "score": best})
 
 
 def event_bursts(events: DataFrame, series: list[str], ts: str = "ts", min_score: float = MIN_SCORE) -> DataFrame:
@@ -53,11 +63,14 @@ def event_bursts(events: DataFrame, series: list[str], ts: str = "ts", min_score
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [best_stretch(np.array([h["hour"] for h in hours]), np.array([h["n"] for h in hours]), total_hours) for hours in frame["hours"]]
-            columns = pd.DataFrame(found, columns=["first", "last", "n_events", "n_expected", "score"], index=frame.index)
-            yield pd.concat([frame[series], columns], axis=1)
+            # series with events in equally many hours are searched together
+            for _, alike in frame.groupby(frame["hour"].map(len)):
+                found = best_stretches(np.stack(alike["hour"]), np.stack(alike["n"]), total_hours)
+                yield pd.concat([alike[series].reset_index(drop=True), found], axis=1)
 
-    found = promising.select(*series, "hours").mapInPandas(search, f"{keys}, first bigint, last bigint, n_events bigint, n_expected double, score double")
+    found = promising.select(*series, F.col("hours.hour").alias("hour"), F.col("hours.n").alias("n")).mapInPandas(
+        search, f"{keys}, first bigint, last bigint, n_events bigint, n_expected double, score double"
+    )
     return found.where(F.col("score") >= min_score).select(
         *series, F.timestamp_seconds(F.col("first") * HOUR).alias("start_ts"), F.timestamp_seconds((F.col("last") + 1) * HOUR).alias("end_ts"), "n_events", "n_expected", "score"
     )

@@ -7,12 +7,13 @@ import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from compare import assert_same, norm, rows_of
 from pyspark.sql import functions as F
 
 from crashsift.functions.text import normalize_message
-from crashsift.operators import crashes, mining, sessions
+from crashsift.operators import bursts, crashes, mining, sessions
 from crashsift.operators.batch import analysis_batch
 from crashsift.operators.collect import event_to_log
 from crashsift.operators.forest import average_path_length
@@ -161,6 +162,16 @@ def test_bursts(spark, events):
     assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_series_searched_together_or_in_steps_give_the_same(monkeypatch):
+    # made-up hourly counts, the second series with two equal bursts: the earlier one counts
+    hours, counts = np.array([[0, 1, 2, 50], [3, 40, 70, 99], [5, 6, 60, 61]]), np.array([[1, 9, 8, 1], [1, 20, 20, 1], [1, 1, 1, 1]])
+    together = bursts.best_stretches(hours, counts, 100)
+    assert [*zip(together["first"], together["last"], together["n_events"])] == [(1, 2, 17), (40, 40, 20), (5, 6, 2)]
+    monkeypatch.setattr(bursts, "STRETCHES_AT_ONCE", 1)
+    alone = [bursts.best_stretches(hours[i : i + 1], counts[i : i + 1], 100).iloc[0] for i in range(3)]
+    assert [tuple(r) for r in alone] == [tuple(r) for _, r in together.iterrows()]
+
+
 def test_learnt_templates(spark, events):
     folder = events[0]
     logs = analysis_batch(spark.read.parquet(f"{folder}/stored_logs.parquet")).collect()
