event_bursts: form message templates with cheaper patterns

Symptom: event_bursts took 978 seconds of JVM CPU per GB of events.
Evidence: reading events and forming their templates took 37 of its 65 task seconds. Timed alone, collapsing whitespace and trimming the ends of a message were the slowest steps: every single space was replaced by a space, and the end of the text was sought from each character.
Fix: ends are trimmed by the built-in trim, single spaces are left as they are, and a number is looked for before the character in front of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 610 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3915 -> 2515 s, shuffle 5.11 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 96 -> 74 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 832 -> 644 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -27,21 +27,27 @@ SPACE_CHARS = (
     r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
     r"\x{202F}\x{205F}\x{3000}"
 )
+# The same characters as plain text.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 _START = f"(?<![{WORD_CHARS}])"  # word boundary before a word character
 _END = f"(?![{WORD_CHARS}])"  # word boundary after a word character
 _HEX = "[0-9a-fA-F]"
+_DIGIT_NEXT = f"(?={DIGIT})"  # looked for first, as looking behind every character costs far more
 
 # The five variable parts blanked from a message, applied in this order:
 # GUIDs (8-4-4-4-12 hex groups, either case, optional braces), IPv4-like
 # addresses (no range check), slash paths, whole words of 8+ lower-case hex
 # digits, and whole words made of digits.
 GUID_PATTERN = rf"\{{?{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}\}}?"
-IPV4_PATTERN = rf"{_START}{DIGIT}{{1,3}}(?:\.{DIGIT}{{1,3}}){{3}}{_END}"
+IPV4_PATTERN = rf"{_DIGIT_NEXT}{_START}{DIGIT}{{1,3}}(?:\.{DIGIT}{{1,3}}){{3}}{_END}"
 PATH_PATTERN = rf"/[{WORD_CHARS}/\-.]+"
 HEX_ID_PATTERN = rf"{_START}[a-f0-9]{{8,}}{_END}"
-NUMBER_PATTERN = rf"{_START}{DIGIT}+{_END}"
-WHITESPACE_RUN = f"[{SPACE_CHARS}]+"
+NUMBER_PATTERN = rf"{_DIGIT_NEXT}{_START}{DIGIT}+{_END}"
+# Whitespace that is not one plain space already. Most characters of a message are visible ASCII, which
+# the first class of each pair rules out before the many ranges of the second are tried.
+_SPACE = f"[[^!-~]&&[{SPACE_CHARS}]]"
+UNEVEN_SPACE = f"[[^ -~]&&[{SPACE_CHARS}]]{_SPACE}*| {_SPACE}+"
 
 # Text standing in for a message that is missing or reduces to nothing.
 EMPTY_MESSAGE = "empty message"
@@ -95,7 +101,7 @@ def canonical_text(message) -> Column:
 
     A null message, or one that is empty afterwards, becomes ``empty message``.
     """
-    collapsed = F.regexp_replace(F.lower(_col(message)), WHITESPACE_RUN, " ")
+    collapsed = F.regexp_replace(F.lower(_col(message)), UNEVEN_SPACE, " ")
     trimmed = F.btrim(collapsed, F.lit(" "))
     return F.coalesce(F.nullif(trimmed, F.lit("")), F.lit(EMPTY_MESSAGE))
 
@@ -132,7 +138,7 @@ def is_critical_event(message, keywords: list[str] | None = None) -> Column:
 
 def strip_blank_ends(text) -> Column:
     """Remove whitespace (Python's definition) from both ends of the text."""
-    return F.regexp_replace(_col(text), f"^[{SPACE_CHARS}]+|[{SPACE_CHARS}]+$", "")
+    return F.btrim(_col(text), F.lit(BLANKS))
 
 
 def has_visible_text(text) -> Column:

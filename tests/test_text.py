@@ -3,6 +3,7 @@
 import json
 
 import brute
+from pyspark.sql import functions as F
 
 from crashsift.functions import text as tx
 from crashsift.plans import queries as q
@@ -36,6 +37,22 @@ def test_template_cases(spark):
     assert [r.got for r in rows] == [r.want for r in rows]
 
 
+def test_every_kind_of_space_collapses_and_trims(spark):
+    # made-up texts: each space character of Python alone, doubled, beside a plain space, and at both ends
+    spaces = [c for c in map(chr, range(0x11000)) if c.isspace()]
+    texts = ["a" + run + "b" for c in spaces for run in (c, c + c, c + " ", " " + c, f" {c} ")]
+    texts += [c + "a  b" + c + " " for c in spaces] + ["".join(spaces), " ", "", None, "a\u200bb", "\u180ea"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tx.canonical_text("t").alias("one"), tx.strip_blank_ends("t").alias("ends"))
+    for r in rows.collect():
+        assert r.one == (" ".join((r.t or "").split()) or "empty message") and r.ends == (r.t and r.t.strip())
+
+
+def test_single_spaces_are_left_alone(spark):
+    # they are most of a message's whitespace, and replacing each by a space would only cost time
+    found = spark.createDataFrame([("a b c",), ("a b  c",), ("a\tb c",)], "t string").select(F.col("t").rlike(tx.UNEVEN_SPACE)).collect()
+    assert [r[0] for r in found] == [False, True, True]
+
+
 def test_keyword_tags(spark):
     cases = [
         ("Kernel PANIC", True, True),
